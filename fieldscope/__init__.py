@@ -17,3 +17,16 @@ to DataFrames that compose with ``DataFrame.transform``:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Serialise this package's functions by value into Python tasks, so
+    executors need no installed copy of it (``addPyFile`` works as well)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
