@@ -33,11 +33,14 @@ def _strip_comments(text: str) -> str:
 
 def statement(name: str) -> str:
     """The full DuckDB statement of query ``name``."""
+    text = _read(name)
+    for fragment in ("label_lines", "manifest"):
+        text = text.replace("{" + fragment + "}", _strip_comments(_read(fragment)))
     if name in EVALUATION_QUERIES:
-        return "WITH " + _strip_comments(_read("evaluation_inputs")) + "\n" + _read(name)
+        return "WITH " + _strip_comments(_read("evaluation_inputs")) + "\n" + text
     if name in FIELD_QUERIES:
-        return "WITH RECURSIVE " + _strip_comments(_read("field_inputs")) + "\n" + _read(name)
-    return _read(name)
+        return "WITH RECURSIVE " + _strip_comments(_read("field_inputs")) + "\n" + text
+    return text
 
 
 def _available() -> list[str]:

@@ -85,14 +85,14 @@ image_eval AS (
          CAST(coalesce(tp.n, 0) AS BIGINT) AS tp,
          CAST(coalesce(dc.n, 0) - coalesce(dm.n, 0) AS BIGINT) AS fp,
          CAST(coalesce(nt.n, 0) - coalesce(tp.n, 0) AS BIGINT) AS fn,
-         coalesce(CAST(round(dc.mean_conf, 4) AS DOUBLE), 0.0) AS avg_conf
+         coalesce(((2 * dc.s + dc.n) // (2 * dc.n)) / 10000.0, 0.0) AS avg_conf
   FROM models m CROSS JOIN keys k
   LEFT JOIN (SELECT image_key, count(*) AS n FROM truth GROUP BY ALL) nt ON nt.image_key = k.image_key
   LEFT JOIN (SELECT model, image_key, count(*) AS n FROM truth_best WHERE best >= 0.5 GROUP BY ALL) tp
          ON tp.model = m.model AND tp.image_key = k.image_key
   LEFT JOIN (SELECT model, image_key, count(*) AS n FROM det_best WHERE best >= 0.5 GROUP BY ALL) dm
          ON dm.model = m.model AND dm.image_key = k.image_key
-  LEFT JOIN (SELECT model, image_key, count(*) AS n, avg(CAST(conf AS DECIMAL(18, 4))) AS mean_conf
+  LEFT JOIN (SELECT model, image_key, count(*) AS n, sum(CAST(round(conf * 10000) AS BIGINT)) AS s
              FROM ed GROUP BY ALL) dc ON dc.model = m.model AND dc.image_key = k.image_key
 ),
 false_pos AS (
