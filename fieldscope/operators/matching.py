@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fieldscope.functions.boxes import iou, overlaps
 from fieldscope.functions.numeric import round_half_up, safe_ratio
+from fieldscope.session import stage_table
 
 DEFAULT_CELL = 128.0
 MAX_CELLS = 16
@@ -78,19 +79,31 @@ class Evaluation:
     ``truth``: evaluation truth boxes; ``detections``: evaluation detections
     already filtered by confidence; ``images``: one row per evaluated image
     key; ``models``: the models to score, each scored on every image.
-    The intermediate tables are built lazily and shared, so the plans that
-    use several of them reuse one pair join.
+
+    Everything derives from two per-box tables: every truth box per model
+    with its best IoU, and every detection with its best IoU. With
+    ``materialize`` they are written once as tables in the session's shared
+    folder, so the jobs that use several results read them instead of
+    repeating the pair join, and a lost executor does not send the
+    recomputation back to the scans.
     """
 
     def __init__(self, truth: DataFrame, detections: DataFrame, images: DataFrame,
-                 models: Sequence[str], iou_threshold: float = 0.5, cell: float | None = DEFAULT_CELL):
+                 models: Sequence[str], iou_threshold: float = 0.5, cell: float | None = DEFAULT_CELL,
+                 materialize: bool = False):
         self.truth = truth
         self.detections = detections
         self.images = images.select("image_key").distinct()
         self.models = list(models)
         self.iou_threshold = iou_threshold
         self.cell = cell
+        self.materialize = materialize
         self._pairs = None
+        self._truth_matches = None
+        self._detection_matches = None
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return stage_table(df, name) if self.materialize else df
 
     @property
     def pairs(self) -> DataFrame:
@@ -108,9 +121,20 @@ class Evaluation:
 
     def truth_by_model(self) -> DataFrame:
         """Every truth box once per model, with its best IoU (0 without overlap)."""
-        tm = self.truth.withColumn("model", F.explode(models_column(self.models)))
-        return (tm.join(self.truth_best(), ["model", "image_key", "box_idx"], "left")
-                .withColumn("best_iou", F.coalesce("best_iou", F.lit(0.0))))
+        if self._truth_matches is None:
+            tm = self.truth.withColumn("model", F.explode(models_column(self.models)))
+            tm = (tm.join(self.truth_best(), ["model", "image_key", "box_idx"], "left")
+                  .withColumn("best_iou", F.coalesce("best_iou", F.lit(0.0))))
+            self._truth_matches = self._keep(tm, "truth-matches")
+        return self._truth_matches
+
+    def detection_matches(self) -> DataFrame:
+        """Every detection with its best IoU over the image's truth boxes (0 without overlap)."""
+        if self._detection_matches is None:
+            d = (self.detections.join(self.detection_best(), ["model", "image_key", "det_idx"], "left")
+                 .withColumn("best_iou", F.coalesce("best_iou", F.lit(0.0))))
+            self._detection_matches = self._keep(d, "detection-matches")
+        return self._detection_matches
 
     def false_negatives(self, threshold: float | None = None) -> DataFrame:
         """Truth boxes whose best IoU is below ``threshold`` (exactly the threshold matches)."""
@@ -125,9 +149,8 @@ class Evaluation:
         truth box too little. ``conf`` and ``max_iou`` are rounded half up to
         4 decimals; the type uses the unrounded IoU.
         """
-        d = self.detections.join(self.detection_best(), ["model", "image_key", "det_idx"], "left")
-        best = F.coalesce("best_iou", F.lit(0.0))
-        return (d.where(best < F.lit(self.iou_threshold))
+        best = F.col("best_iou")
+        return (self.detection_matches().where(best < F.lit(self.iou_threshold))
                 .select("model", "image_key", "det_idx", "x1", "y1", "x2", "y2",
                         round_half_up(F.col("conf"), 4).alias("conf"),
                         round_half_up(best, 4).alias("max_iou"),
@@ -137,22 +160,18 @@ class Evaluation:
         """Per model and image: truth count, TP (matched truth), FP, FN and mean confidence."""
         thr = F.lit(self.iou_threshold)
         spine = self.images.withColumn("model", F.explode(models_column(self.models)))
-        n_truth = self.truth.groupBy("image_key").agg(F.count("*").alias("n_truth"))
-        tp = (self.truth_best().where(F.col("best_iou") >= thr)
-              .groupBy("model", "image_key").agg(F.count("*").alias("tp")))
-        matched = (self.detection_best().where(F.col("best_iou") >= thr)
-                   .groupBy("model", "image_key").agg(F.count("*").alias("n_matched")))
-        dets = self.detections.groupBy("model", "image_key").agg(
-            F.count("*").alias("n_det"), F.avg(F.col("conf").cast("decimal(18,4)")).alias("_mean"))
+        t = self.truth_by_model().groupBy("model", "image_key").agg(
+            F.count("*").alias("n_truth"), F.count_if(F.col("best_iou") >= thr).alias("tp"))
+        d = self.detection_matches().groupBy("model", "image_key").agg(
+            F.count_if(F.col("best_iou") < thr).alias("fp"),
+            F.avg(F.col("conf").cast("decimal(18,4)")).alias("_mean"))
         z = F.lit(0)
-        return (spine.join(n_truth, "image_key", "left")
-                .join(dets, ["model", "image_key"], "left")
-                .join(tp, ["model", "image_key"], "left")
-                .join(matched, ["model", "image_key"], "left")
+        return (spine.join(t, ["model", "image_key"], "left")
+                .join(d, ["model", "image_key"], "left")
                 .select("model", "image_key",
                         F.coalesce("n_truth", z).cast("bigint").alias("n_truth"),
                         F.coalesce("tp", z).cast("bigint").alias("tp"),
-                        (F.coalesce("n_det", z) - F.coalesce("n_matched", z)).cast("bigint").alias("fp"),
+                        F.coalesce("fp", z).cast("bigint").alias("fp"),
                         (F.coalesce("n_truth", z) - F.coalesce("tp", z)).cast("bigint").alias("fn"),
                         F.coalesce(round_half_up(F.col("_mean"), 4).cast("double"), F.lit(0.0)).alias("avg_conf")))
 

@@ -16,6 +16,7 @@ from fieldscope.operators.matching import Evaluation, average_precision as _aver
 from fieldscope.operators.matching import iou_pairs as _iou_pairs
 from fieldscope.operators.matching import threshold_sweep as _threshold_sweep
 from fieldscope.operators.stats import group_quartiles as _group_quartiles
+from fieldscope.session import shared_dir
 from fieldscope.sinks.tables import write_table
 from fieldscope.sources.tables import Tables
 
@@ -44,10 +45,12 @@ class EvaluationSet:
 
     ``images``: image files with keys; ``truth``: label boxes of images that
     have a file; ``detections``: ingested evaluation detections above the
-    confidence threshold on those images.
+    confidence threshold on those images. Jobs that reuse the match tables
+    several times pass ``materialize=True`` to stage them once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, conf: float = 0.25, iou_threshold: float = 0.5):
+    def __init__(self, spark: SparkSession, root: str, conf: float = 0.25, iou_threshold: float = 0.5,
+                 materialize: bool = False):
         t = Tables(spark, root)
         self.tables = t
         self.conf = conf
@@ -59,7 +62,9 @@ class EvaluationSet:
         self.eval_detections = self.all_detections.join(self.keys, "image_key", "left_semi")
         self.detections = self.eval_detections.where(F.col("conf") > F.lit(conf))
         self.models = evaluation_models(t.detections)
-        self.eval = Evaluation(self.truth, self.detections, self.keys, self.models, iou_threshold)
+        shared_dir(spark)
+        self.eval = Evaluation(self.truth, self.detections, self.keys, self.models, iou_threshold,
+                               materialize=materialize)
 
     def misses(self, threshold: float = 0.5) -> DataFrame:
         return self.eval.false_negatives(threshold)

@@ -21,7 +21,7 @@ def _errors(es: EvaluationSet) -> DataFrame:
 
 def error_rows(spark: SparkSession, root: str) -> DataFrame:
     """Indexed error boxes of every model with corners, confidence and type."""
-    return _errors(EvaluationSet(spark, root))
+    return _errors(EvaluationSet(spark, root, materialize=True))
 
 
 def index_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def crop_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def error_box_maps(spark: SparkSession, root: str) -> DataFrame:
     """Per model, kind and image: the error boxes as JSON under the image's file path."""
-    es = EvaluationSet(spark, root)
+    es = EvaluationSet(spark, root, materialize=True)
     return forensics.error_box_maps(es.misses(0.5), es.false_positives(),
                                     ingest.preferred_image_file(es.image_files))
 
@@ -67,7 +67,7 @@ def error_heatmap(spark: SparkSession, root: str, cell: float = 64.0) -> DataFra
 def error_histograms(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
     """30-bin histograms of error area and aspect per model and kind, and of
     per-image false positives and misses per model (kind 'image')."""
-    es = EvaluationSet(spark, root)
+    es = EvaluationSet(spark, root, materialize=True)
     g = forensics.box_geometry(_errors(es)).where("valid")
     ev = es.image_eval()
     parts = []
@@ -85,7 +85,7 @@ def error_histograms(spark: SparkSession, root: str, bins: int = 30) -> DataFram
 
 def group_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Range and quartiles of image confidence and FP counts per model, and of error area per kind."""
-    es = EvaluationSet(spark, root)
+    es = EvaluationSet(spark, root, materialize=True)
     head = group_quartiles_conf_fp(es).withColumn("kind", F.lit(None).cast("string"))
     g = forensics.box_geometry(_errors(es)).where("valid")
     area = stats.group_quartiles(g, ["model", "kind"], "area").withColumn("variable", F.lit("area"))
@@ -102,5 +102,5 @@ def cap_outliers(spark: SparkSession, root: str, q: float = 0.99) -> DataFrame:
 
 def density_1d(spark: SparkSession, root: str) -> DataFrame:
     """Kernel density of per-image mean confidence (zeros excluded) per model, 200 grid points."""
-    ev = EvaluationSet(spark, root).image_eval().where(F.col("avg_conf") > 0)
+    ev = EvaluationSet(spark, root, materialize=True).image_eval().where(F.col("avg_conf") > 0)
     return stats.density_1d(ev, ["model"], "avg_conf", grid=200, cut=3.0)
