@@ -184,14 +184,18 @@ def detection_problem():
             .when(conf.isNull(), F.lit("missing_conf")))
 
 
-def ingest_detections(detections: DataFrame) -> DataFrame:
+def ingest_detections(detections: DataFrame, where=None) -> DataFrame:
     """Valid detections, one row per ``(model, image_path, det_idx)``.
 
-    Repeated rows (retried writes) are copies, so any one is kept. The filter
-    runs before the de-duplication so it is pushed to the scan and invalid
-    rows never reach the shuffle; the de-duplication is a hash aggregate with
-    a map-side phase, so heavily repeated images collapse before shuffling.
+    Repeated rows (retried writes) are copies, so any one is kept, and a
+    filter on any column gives the same rows before or after the
+    de-duplication; ``where`` is applied first, with the validity check, so
+    both reach the scan and filtered rows never enter the shuffle. The
+    de-duplication is a hash aggregate with a map-side phase, so heavily
+    repeated images collapse before shuffling.
     """
+    if where is not None:
+        detections = detections.where(where)
     return (detections
             .where(detection_problem().isNull())
             .dropDuplicates(["model", "image_path", "det_idx"])

@@ -147,3 +147,13 @@ def manifest_with_split(spark: SparkSession, root: str) -> DataFrame:
     return m.join(final.select("source", "coco_image_id", "split"), ["source", "coco_image_id"])
 
 
+
+
+def detection_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw detections refused by ingest, one per key, with the reason."""
+    return ingest.detection_quarantine(Tables(spark, root).detections)
+
+
+def label_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Unparseable non-blank label lines with path, line number, text and reason."""
+    return ingest.label_quarantine(Tables(spark, root).label_files)

@@ -58,7 +58,7 @@ class EvaluationSet:
         self.keys = self.image_files.select("image_key").distinct()
         self.labels = ingest.ingest_labels(t.label_files)
         self.truth = self.labels.join(self.keys, "image_key", "left_semi")
-        self.all_detections = ingest.ingest_detections(t.detections).where(F.col("field_id").isNull())
+        self.all_detections = ingest.ingest_detections(t.detections, where=F.col("field_id").isNull())
         self.eval_detections = self.all_detections.join(self.keys, "image_key", "left_semi")
         self.detections = self.eval_detections.where(F.col("conf") > F.lit(conf))
         self.models = evaluation_models(t.detections)
@@ -80,8 +80,7 @@ def iou_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every overlapping truth box and evaluation detection (conf > 0.25) of an image, with IoU."""
     t = Tables(spark, root)
     truth = ingest.ingest_labels(t.label_files)
-    det = (ingest.ingest_detections(t.detections)
-           .where(F.col("field_id").isNull() & (F.col("conf") > 0.25)))
+    det = ingest.ingest_detections(t.detections, where=F.col("field_id").isNull() & (F.col("conf") > 0.25))
     return _iou_pairs(truth, det)
 
 

@@ -16,16 +16,25 @@ from fieldscope.sinks.tables import write_table
 from fieldscope.sources.tables import Tables
 
 
+def _counted(t: Tables, *models: str) -> DataFrame:
+    """Ingested detections of the given models that can count as heads (conf > 0.45).
+
+    Both conditions are applied before the de-duplication, so only those
+    rows are shuffled.
+    """
+    return ingest.ingest_detections(t.detections, where=F.col("model").isin(*models) & (F.col("conf") > 0.45))
+
+
 def suppress_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Greedy NMS (conf > 0.45, IoU 0.5) of every model's ingested detections per image."""
     t = Tables(spark, root)
-    return nms(ingest.ingest_detections(t.detections), iou_threshold=0.5, conf_min=0.45)
+    return nms(ingest.ingest_detections(t.detections, where=F.col("conf") > 0.45), iou_threshold=0.5, conf_min=0.45)
 
 
 def detection_counts(spark: SparkSession, root: str) -> DataFrame:
     """Production-model head count of every uploaded image, 0 when it has no detections."""
     t = Tables(spark, root)
-    counts = agronomy.detection_counts(t.flight_images, ingest.ingest_detections(t.detections))
+    counts = agronomy.detection_counts(t.flight_images, _counted(t, agronomy.PRODUCTION_MODEL))
     return counts.select("image_path", "field_id", "flight_id", "n")
 
 
@@ -38,13 +47,13 @@ def field_constants(spark: SparkSession, root: str) -> DataFrame:
 def field_uniformity(spark: SparkSession, root: str) -> DataFrame:
     """Per field: images, mean head count and coefficient of variation."""
     t = Tables(spark, root)
-    counts = agronomy.detection_counts(t.flight_images, ingest.ingest_detections(t.detections))
+    counts = agronomy.detection_counts(t.flight_images, _counted(t, agronomy.PRODUCTION_MODEL))
     return agronomy.field_uniformity(counts).select("field_id", "n_images", "mean_count", "cv")
 
 
 def _report(spark: SparkSession, root: str, by) -> DataFrame:
     t = Tables(spark, root)
-    counts = agronomy.detection_counts(t.flight_images, ingest.ingest_detections(t.detections))
+    counts = agronomy.detection_counts(t.flight_images, _counted(t, agronomy.PRODUCTION_MODEL))
     constants = agronomy.field_constants(spark, t.fields, t.flight_images)
     return agronomy.field_report(counts, constants, by=by)
 
@@ -69,14 +78,15 @@ def flight_report(spark: SparkSession, root: str) -> DataFrame:
 def daily_field_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per field and UTC capture date: images, head counts, mean and CV."""
     t = Tables(spark, root)
-    counts = agronomy.detection_counts(t.flight_images, ingest.ingest_detections(t.detections))
+    counts = agronomy.detection_counts(t.flight_images, _counted(t, agronomy.PRODUCTION_MODEL))
     return agronomy.daily_counts(counts)
 
 
 def shadow_gap_by_field(spark: SparkSession, root: str) -> DataFrame:
     """Per field, shadow minus production head counts on the uploads the shadow model saw."""
     t = Tables(spark, root)
-    return agronomy.shadow_gap(t.flight_images, t.detections, ingest.ingest_detections(t.detections))
+    return agronomy.shadow_gap(t.flight_images, t.detections,
+                               _counted(t, agronomy.PRODUCTION_MODEL, agronomy.SHADOW_MODEL))
 
 
 def ingest_flight_images(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +109,7 @@ def audit_models(spark: SparkSession, root: str, a: str = "tuned_s1024_e35",
     t = Tables(spark, root)
     seen = (t.detections.where(F.col("model").isin(a, b))
             .groupBy("image_path").agg(F.max("field_id").alias("field_id")))
-    det = ingest.ingest_detections(t.detections).where(F.col("model").isin(a, b) & (F.col("conf") > conf))
+    det = ingest.ingest_detections(t.detections, where=F.col("model").isin(a, b) & (F.col("conf") > conf))
     c = F.col("conf").cast("decimal(18,4)")
     stats = det.groupBy("image_path").agg(
         F.count(F.when(F.col("model") == a, 1)).alias("n_a"),
@@ -114,3 +124,14 @@ def audit_models(spark: SparkSession, root: str, a: str = "tuned_s1024_e35",
                     round_half_up(F.col("_ma"), 4).cast("double").alias("mean_conf_a"),
                     round_half_up(F.col("_mb"), 4).cast("double").alias("mean_conf_b"))
             .withColumn("diff", (F.col("n_b") - F.col("n_a")).cast("bigint")))
+
+
+def flight_image_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Uploads refused because their field is not in the registry."""
+    t = Tables(spark, root)
+    return ingest.flight_image_quarantine(t.flight_images, t.fields)
+
+
+def field_report_display(spark: SparkSession, root: str) -> DataFrame:
+    """The field report with its display forms and the advice of each health band."""
+    return agronomy.display_report(field_report(spark, root))
