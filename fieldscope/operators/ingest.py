@@ -86,32 +86,45 @@ def preferred_image_file(images: DataFrame, priority=IMAGE_EXTENSIONS) -> DataFr
 
 # ---------------------------------------------------------------- label files
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table stored in few splits over the session's parallelism.
+
+    Row-heavy work on a table read as one or two splits (one small file,
+    one row group) would otherwise run in that many tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def _label_line_array(label_files: DataFrame) -> DataFrame:
     """Per label file, its lines as an array of structs with a classification.
 
     Lines are the content split at LF with a trailing CR removed; the empty
     piece after a final LF is not a line. Work stays inside each row's array,
-    so no shuffle is needed to number lines.
+    so no shuffle is needed to number lines; each step is one pass over the
+    array, so no per-line expression is evaluated twice.
     """
     pieces = F.split(F.col("content"), "\n", -1)
-    n = F.size(pieces)
-
-    def classify(piece, i):
-        text = F.regexp_replace(piece, "\r$", "")
-        tokens = F.split(F.regexp_replace(text, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+", -1)
+    staged = (spread(label_files.select("path", "content"))
+              .select("path", pieces.alias("_pieces"))
+              .withColumn("_text", F.transform("_pieces", lambda p: F.regexp_replace(p, "\r$", "")))
+              .withColumn("_tokens", F.transform("_text", lambda t: F.split(
+                  F.regexp_replace(t, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+", -1))))
+
+    def classify(tokens, i):
+        text = F.col("_text")[i]
         n_tok = F.size(tokens)
-        blank = text.rlike(r"^\s*$")
         numeric = F.forall(F.slice(tokens, 2, 4), lambda t: t.rlike(DECIMAL_TOKEN))
-        kind = (F.when(blank, F.lit("blank"))
+        kind = (F.when(text.rlike(r"^\s*$"), F.lit("blank"))
                 .when(n_tok < 5, F.lit("short"))
                 .when(~numeric, F.lit("non_numeric"))
                 .otherwise(F.lit("valid")))
-        return F.struct(i.alias("line_no"), piece.alias("raw"), text.alias("text"), tokens.alias("tokens"),
-                        n_tok.alias("n_tokens"), kind.alias("kind"))
+        return F.struct(i.alias("line_no"), F.col("_pieces")[i].alias("raw"), text.alias("text"),
+                        tokens.alias("tokens"), n_tok.alias("n_tokens"), kind.alias("kind"))
 
-    lines = F.transform(pieces, classify)
-    lines = F.filter(lines, lambda l: ~((l["line_no"] == n - 1) & (l["raw"] == "")))
-    return label_files.select("path", lines.alias("lines"))
+    n = F.size("_pieces")
+    lines = F.filter(F.transform("_tokens", classify), lambda l: ~((l["line_no"] == n - 1) & (l["raw"] == "")))
+    return staged.select("path", lines.alias("lines"))
 
 
 def ingest_labels(label_files: DataFrame, width: float = 1024.0, height: float = 1024.0) -> DataFrame:

@@ -256,21 +256,24 @@ def average_precision(truth: DataFrame, detections: DataFrame, models: Sequence[
         (-F.col("conf")).alias("neg_conf"), "det_idx", "conf", "cands"))).alias("dets"))
     per_image = per_image.withColumn("t", F.explode(F.array(*[F.lit(float(t)) for t in iou_thresholds])))
 
-    init = F.struct(F.filter(F.array(F.lit(0)), lambda x: F.lit(False)).alias("matched"),
-                    F.filter(F.array(F.struct(F.lit(0).alias("det_idx"), F.lit(0.0).alias("conf"),
-                                              F.lit(False).alias("tp"))), lambda x: F.lit(False)).alias("out"))
+    empty_ints = F.filter(F.array(F.lit(0)), lambda x: F.lit(False))
+    init = F.struct(empty_ints.alias("truth"), empty_ints.alias("dets"))
 
     def step(acc, d):
-        free = F.filter(d["cands"], lambda c: (c["iou"] >= F.col("t")) & ~F.array_contains(acc["matched"], c["box_idx"]))
-        best = F.array_max(free)
+        free = F.filter(d["cands"], lambda c: (c["iou"] >= F.col("t")) & ~F.array_contains(acc["truth"], c["box_idx"]))
         hit = F.size(free) > 0
         return F.struct(
-            F.when(hit, F.concat(acc["matched"], F.array(best["box_idx"]))).otherwise(acc["matched"]).alias("matched"),
-            F.concat(acc["out"], F.array(F.struct(d["det_idx"].alias("det_idx"), d["conf"].alias("conf"),
-                                                  hit.alias("tp")))).alias("out"))
-
-    folded = per_image.select("model", "image_key", "t", F.aggregate("dets", init, step)["out"].alias("out"))
-    results = folded.select("model", "image_key", "t", F.inline("out"))
+            F.when(hit, F.concat(acc["truth"], F.array(F.array_max(free)["box_idx"]))).otherwise(acc["truth"]).alias("truth"),
+            F.when(hit, F.concat(acc["dets"], F.array(d["det_idx"]))).otherwise(acc["dets"]).alias("dets"))
+
+    # Only detections with some candidate at or above the threshold can
+    # match, so the sequential walk skips all others; they are false.
+    contenders = F.filter("dets", lambda d: F.exists(d["cands"], lambda c: c["iou"] >= F.col("t")))
+    folded = per_image.select("model", "image_key", "t", "dets",
+                              F.aggregate(contenders, init, step)["dets"].alias("_hits"))
+    outcome = F.transform("dets", lambda d: F.struct(d["det_idx"].alias("det_idx"), d["conf"].alias("conf"),
+                                                     F.array_contains(F.col("_hits"), d["det_idx"]).alias("tp")))
+    results = folded.select("model", "image_key", "t", F.inline(outcome))
 
     n_truth = truth.count()
     by_conf = (results.groupBy("model", "t", "conf")
