@@ -14,7 +14,9 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 EVALUATION_QUERIES = ["evaluate_images", "false_negatives", "classify_false_positives", "evaluation_summary",
                       "miss_summary", "fp_summary", "iou_pairs", "recall_by_box_size", "hardest_images",
-                      "image_metrics"]
+                      "image_metrics", "index_errors", "error_box_geometry", "crop_windows", "error_heatmap",
+                      "group_quartiles", "cap_outliers", "severity_profile", "crowding_trend", "compare_models",
+                      "image_universe", "reconstruct_eval"]
 FIELD_QUERIES = ["suppress_duplicates", "detection_counts", "field_constants", "field_uniformity",
                  "field_report", "flight_report", "daily_field_counts"]
 STANDALONE_QUERIES = ["coco_source_audit", "build_manifest", "annotation_geometry", "dataset_profile",

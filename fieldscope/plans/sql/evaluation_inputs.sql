@@ -102,4 +102,22 @@ false_pos AS (
          CASE WHEN coalesce(b.best, 0.0) = 0 THEN 'hallucination' ELSE 'localization' END AS error_type
   FROM ed d LEFT JOIN det_best b ON b.model = d.model AND b.image_key = d.image_key AND b.det_idx = d.det_idx
   WHERE coalesce(b.best, 0.0) < 0.5
+),
+errors AS (
+  SELECT model, 'FN' AS kind, image_key, box_idx AS src_idx, x1, y1, x2, y2 FROM truth_models WHERE best_iou < 0.5
+  UNION ALL
+  SELECT model, 'FP' AS kind, image_key, det_idx AS src_idx, x1, y1, x2, y2 FROM false_pos
+),
+indexed AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY model, kind, image_key ORDER BY src_idx) - 1 AS INTEGER) AS idx
+  FROM errors
+),
+geometry AS (
+  SELECT model, kind, image_key, idx, x2 - x1 AS w, y2 - y1 AS h,
+         round((x2 - x1) * (y2 - y1), 2) AS area,
+         CASE WHEN y2 - y1 <= 0 THEN 0.0 ELSE round((x2 - x1) / (y2 - y1), 4) END AS aspect,
+         (x1 + x2) / 2 AS cx, (y1 + y2) / 2 AS cy,
+         CASE WHEN (x2 - x1) * (y2 - y1) > 0 THEN log10((x2 - x1) * (y2 - y1)) END AS log_area,
+         (x2 - x1) > 0 AND (y2 - y1) > 0 AS valid
+  FROM indexed
 )
