@@ -135,24 +135,24 @@ def stratified_split(manifest: DataFrame, by: str = "source", test_share: float
                      key: Sequence[str] = ("source", "coco_image_id")) -> DataFrame:
     """Train/test split keeping each group's share.
 
-    The test size is ``ceil(test_share * n)``; each group gets the floor of
-    its proportional share, and the remaining places go to the groups with
-    the largest remainders (ties by group). Within a group the test images
-    are those with the smallest seeded hash of their key, found without
-    sorting the whole group in one task.
+    The test size is ``T = ceil(test_share * n)``; each group gets the floor
+    of its proportional share, and the remaining places go to the groups
+    with the largest remainders (ties by group). All sizes are computed in
+    the plan over the small per-group count table, in integer arithmetic.
+    Within a group the test images are those with the smallest seeded hash
+    of their key, found without sorting the whole group in one task.
     """
     counts = manifest.groupBy(by).agg(F.count("*").alias("n_s"))
-    n = manifest.count()
-    share = int(round(test_share * 1_000_000))
-    total = -(-n * share // 1_000_000)
-    quota = (counts.withColumn("_num", F.col("n_s") * F.lit(total))
-             .withColumn("_base", F.floor(F.col("_num") / F.lit(max(n, 1))).cast("bigint"))
-             .withColumn("_rem", F.col("_num") - F.col("_base") * F.lit(max(n, 1))))
-    left = total - (quota.agg(F.sum("_base")).first()[0] or 0)
+    scaled = int(round(test_share * 1_000_000))
+    # One row per group: windows over the whole count table are small.
+    everything = Window.partitionBy()
+    q = (counts.withColumn("_n", F.sum("n_s").over(everything))
+         .withColumn("_t", F.expr(f"(_n * {scaled} + 999999) div 1000000"))
+         .withColumn("_base", F.expr("(n_s * _t) div _n"))
+         .withColumn("_rem", F.expr("n_s * _t - _base * _n"))
+         .withColumn("_left", F.col("_t") - F.sum("_base").over(everything)))
     w = Window.orderBy(F.col("_rem").desc(), F.col(by))
-    # The quota table has one row per group; ranking it is cheap.
-    quota = quota.withColumn("_extra", (F.row_number().over(w) <= F.lit(left)).cast("bigint"))
-    quota = quota.select(by, (F.col("_base") + F.col("_extra")).alias("_quota"))
+    quota = q.select(by, (F.col("_base") + (F.row_number().over(w) <= F.col("_left")).cast("bigint")).alias("_quota"))
     hashed = manifest.withColumn("_h", _seeded_hash(seed, *key))
     chosen = select_smallest(hashed, [by], "_h", list(key), quota, "_quota")
     return (hashed.join(chosen.withColumn("_test", F.lit(True)), list(key), "left")
@@ -168,11 +168,10 @@ def group_split(rows: DataFrame, key: str = "image_id", val_share: float = 0.2,
     unchanged. Keys are chosen by a seeded hash of the key alone.
     """
     train = rows.where(F.col("split") == source_split).select(key).distinct()
-    m = train.count()
-    share = int(round(val_share * 1_000_000))
-    v = -(-m * share // 1_000_000)
+    scaled = int(round(val_share * 1_000_000))
     hashed = train.withColumn("_h", _seeded_hash(seed, key)).withColumn("_g", F.lit(0))
-    quota = rows.sparkSession.createDataFrame([(0, v)], "_g int, _quota bigint")
+    quota = (train.agg(F.count("*").alias("_m")).withColumn("_g", F.lit(0))
+             .select("_g", F.expr(f"(_m * {scaled} + 999999) div 1000000").alias("_quota")))
     chosen = select_smallest(hashed, ["_g"], "_h", [key], quota, "_quota").select(key)
     return (rows.join(chosen.withColumn("_val", F.lit(True)), key, "left")
             .withColumn("split", F.when((F.col("split") == source_split) & F.col("_val"), F.lit(new_split))

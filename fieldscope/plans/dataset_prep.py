@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldscope.operators import datasets, ingest
+from fieldscope.session import stage_table
 from fieldscope.sinks.tables import write_table
 from fieldscope.sinks.yolo import write_yolo_dataset
 from fieldscope.sources.tables import Tables
@@ -45,7 +46,8 @@ def annotation_geometry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _splits(spark: SparkSession, root: str):
-    m = datasets.build_manifest(Tables(spark, root).coco_docs)
+    # The manifest feeds the split, the box parsing and the labels: stage it once.
+    m = stage_table(datasets.build_manifest(Tables(spark, root).coco_docs), "manifest")
     strat = datasets.stratified_split(m)
     final = datasets.group_split(strat)
     return m, strat, final
