@@ -18,7 +18,7 @@ EVALUATION_QUERIES = ["evaluate_images", "false_negatives", "classify_false_posi
                       "group_quartiles", "cap_outliers", "severity_profile", "crowding_trend", "compare_models",
                       "image_universe", "reconstruct_eval"]
 FIELD_QUERIES = ["suppress_duplicates", "detection_counts", "field_constants", "field_uniformity",
-                 "field_report", "flight_report", "daily_field_counts"]
+                 "field_report", "flight_report", "daily_field_counts", "shadow_gap_by_field"]
 STANDALONE_QUERIES = ["coco_source_audit", "build_manifest", "annotation_geometry", "dataset_profile",
                       "scan_images", "take_images", "label_line_audit", "ingest_labels", "ingest_detections",
                       "training_log_clean", "best_epoch", "ingest_flight_images", "audit_models",
