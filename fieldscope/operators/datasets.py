@@ -169,10 +169,12 @@ def group_split(rows: DataFrame, key: str = "image_id", val_share: float = 0.2,
     """
     train = rows.where(F.col("split") == source_split).select(key).distinct()
     scaled = int(round(val_share * 1_000_000))
-    hashed = train.withColumn("_h", _seeded_hash(seed, key)).withColumn("_g", F.lit(0))
-    quota = (train.agg(F.count("*").alias("_m")).withColumn("_g", F.lit(0))
-             .select("_g", F.expr(f"(_m * {scaled} + 999999) div 1000000").alias("_quota")))
-    chosen = select_smallest(hashed, ["_g"], "_h", [key], quota, "_quota").select(key)
+    hashed = train.withColumn("_h", _seeded_hash(seed, key))
+
+    def quota(m):
+        return ((m * F.lit(scaled) + F.lit(999_999)) / F.lit(1_000_000)).cast("bigint")
+
+    chosen = select_smallest(hashed, [], "_h", [key], quota).select(key)
     return (rows.join(chosen.withColumn("_val", F.lit(True)), key, "left")
             .withColumn("split", F.when((F.col("split") == source_split) & F.col("_val"), F.lit(new_split))
                         .otherwise(F.col("split")))
