@@ -31,7 +31,7 @@ def evaluation_models(detections: DataFrame) -> list[str]:
     """Models that ran on the evaluation set (detections with no field), sorted.
 
     The model list is a small dimension; it is checked against ``MAX_MODELS``
-    before it is brought to the driver.
+    before it is brought to the Spark driver.
     """
     names = (detections.where(F.col("field_id").isNull()).select("model").distinct()
              .limit(MAX_MODELS + 1).collect())

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Check SQL (DuckDB dialect) stating what several jobs return.
 
 Each statement runs over the raw tables registered as views under their own
 names. Shared inputs live in ``sql/evaluation_inputs.sql`` and
