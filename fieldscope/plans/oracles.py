@@ -16,7 +16,7 @@ EVALUATION_QUERIES = ["evaluate_images", "false_negatives", "classify_false_posi
                       "miss_summary", "fp_summary", "iou_pairs", "recall_by_box_size", "hardest_images",
                       "image_metrics", "index_errors", "error_box_geometry", "crop_windows", "error_heatmap",
                       "group_quartiles", "cap_outliers", "severity_profile", "crowding_trend", "compare_models",
-                      "image_universe", "reconstruct_eval"]
+                      "image_universe", "reconstruct_eval", "error_histograms"]
 FIELD_QUERIES = ["suppress_duplicates", "detection_counts", "field_constants", "field_uniformity",
                  "field_report", "flight_report", "daily_field_counts", "shadow_gap_by_field"]
 STANDALONE_QUERIES = ["coco_source_audit", "build_manifest", "annotation_geometry", "dataset_profile",
