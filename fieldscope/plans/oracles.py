@@ -22,7 +22,7 @@ FIELD_QUERIES = ["suppress_duplicates", "detection_counts", "field_constants", "
 STANDALONE_QUERIES = ["coco_source_audit", "build_manifest", "annotation_geometry", "dataset_profile",
                       "scan_images", "take_images", "label_line_audit", "ingest_labels", "ingest_detections",
                       "training_log_clean", "best_epoch", "ingest_flight_images", "audit_models",
-                      "resolve_image_files", "parse_manifest_boxes"]
+                      "resolve_image_files", "parse_manifest_boxes", "training_targets"]
 
 
 def _read(name: str) -> str:
