@@ -10,9 +10,9 @@ by their whole sets.
 
 Rows to expect: a null or empty text, or one without words, has no shingles
 and links with nothing. Repeated rows and equal texts are one class from the
-start, whatever their ids. No link is lost to a limit: the parts leave spare
-signatures, and only as many of a text's most crowded ones are passed over as
-the spare ones make up for.
+start, whatever their ids. No link is lost to a limit: linked sets share more
+signatures than each passes over, and all pass over the most crowded first, so
+the least crowded one they share always remains.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,17 +47,9 @@ def largest_difference(highs: np.ndarray, threshold: float) -> np.ndarray:
     return np.floor(2 * highs * (1 - threshold) / (1 + threshold) + 1e-9).astype(np.int64)
 
 
-def spare_signatures(sizes: np.ndarray, threshold: float) -> np.ndarray:
-    """How many signatures a set of each size may pass over.
-
-    Two linked sets share more than twice as many, so they still meet when
-    both pass over their own.
-    """
-    lows = size_bands(int(sizes.max(initial=0)))
-    band = np.searchsorted(lows, sizes, side="right")
-    common = np.ceil(threshold * sizes - 1e-9).astype(np.int64)
-    banded = largest_difference(lows[band] - 1, threshold) // 8 + 2
-    return np.where(band == 0, np.maximum(common - 1, 0) // 2, banded)
+def spare_parts(highs: np.ndarray, threshold: float) -> np.ndarray:
+    """How many parts a band has beyond those that two linked sets can differ in, less one."""
+    return largest_difference(highs, threshold) // 3 + 4
 
 
 def set_classes(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -70,21 +61,20 @@ def set_classes(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
     return out
 
 
-def signatures(values: np.ndarray, bounds: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of every set, and the set each belongs to.
+def signatures(values: np.ndarray, bounds: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of every set, the set each belongs to, and how many each set can spare.
 
     A set near the next band's lower end also signs as a member of that band,
-    where its larger partners are.
+    where its larger partners are. Linked sets share at least one signature
+    more than either can spare; parts that hold nothing give no signature and
+    count as spared already.
     """
     sizes = np.diff(bounds)
     lows = size_bands(int(sizes.max(initial=0)))
-    band = np.searchsorted(lows, sizes, side="right")  # 0: singles
+    band = np.searchsorted(lows, sizes, side="right")  # 0: each shingle signs for itself
+    spare = np.maximum(np.ceil(threshold * sizes - 1e-9).astype(np.int64) - 1, 0)
     small = np.flatnonzero((sizes > 0) & (band == 0))
-    found, owners = [], []
-    if len(small):
-        at = np.repeat(small, sizes[small])
-        found.append(mix(values[_ranges(bounds[small], sizes[small])]))
-        owners.append(at)
+    found, owners = [mix(values[_ranges(bounds[small], sizes[small])])], [np.repeat(small, sizes[small])]
     for extra in (0, 1):
         level = band + extra
         own = (level > 0) & (sizes > 0)
@@ -94,20 +84,19 @@ def signatures(values: np.ndarray, bounds: np.ndarray, threshold: float) -> tupl
         if not len(rows):
             continue
         highs = lows[level[rows]] - 1
-        spare = spare_signatures(highs, threshold)
-        parts = (largest_difference(highs, threshold) + 1 + 2 * spare).astype(np.uint64)
+        parts = largest_difference(highs, threshold) + 1 + spare_parts(highs, threshold)
         held = values[_ranges(bounds[rows], sizes[rows])]
         owner = np.repeat(np.arange(len(rows)), sizes[rows])
-        part = ((held >> np.uint64(32)) * parts[owner]) >> np.uint64(32)
+        part = ((held >> np.uint64(32)) * parts.astype(np.uint64)[owner]) >> np.uint64(32)
         new = np.ones(len(held), bool)
         new[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
         at = np.flatnonzero(new)
         sums = np.add.reduceat(mix(held), at)
         found.append(mix(sums + level[rows][owner[at]].astype(np.uint64)))
         owners.append(rows[owner[at]])
-    if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    return np.concatenate(found), np.concatenate(owners)
+        left = np.maximum(spare_parts(highs, threshold) - (parts - np.bincount(owner[at], minlength=len(rows))), 0)
+        spare[rows] = np.minimum(spare[rows], left)
+    return np.concatenate(found), np.concatenate(owners), spare
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -145,19 +134,22 @@ def sketch_difference(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(u ^ v).sum())
 
 
-def text_classes(docs: DataFrame, width: int = 5) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``class`` (equal for equal shingle sets, null for empty ones) and ``sketch`` of each row."""
+def text_classes(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``class``, ``sketch`` and ``spare`` (signatures) of each row.
+
+    Equal shingle sets have equal classes; the empty set has none.
+    """
     def run(batches):
         for rows, values, cuts in _sets(batches, width):
             sizes = np.diff(cuts)
             yield pa.RecordBatch.from_arrays([
                 rows.column(0), pa.array(sizes, pa.int64()),
                 pa.array(set_classes(cuts, values).view(np.int64), pa.int64(), mask=sizes == 0),
-                pa.array(parity_sketches(values, cuts), pa.binary()),
-            ], names=["doc_id", "n_shingles", "class", "sketch"])
+                pa.array(parity_sketches(values, cuts), pa.binary()), pa.array(signatures(values, cuts, threshold)[2]),
+            ], names=["doc_id", "n_shingles", "class", "sketch", "spare"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, class long, sketch binary")
+        run, "doc_id long, n_shingles long, class long, sketch binary, spare long")
 
 
 def shared_signatures(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -183,7 +175,7 @@ def shared_signatures(docs: DataFrame, threshold: float = 0.75, width: int = 5)
                                               pa.array([b for _, b in rows], pa.binary())], names=["part", "packed"])
 
         for _, values, cuts in _sets(batches, width):
-            found, owners = signatures(values, cuts, threshold)
+            found, owners, _ = signatures(values, cuts, threshold)
             held.append(np.stack([found, set_classes(cuts, values)[owners]], axis=1))
             if sum(map(len, held)) > _FLUSH:
                 yield from packed()
@@ -224,16 +216,16 @@ def shared_signatures(docs: DataFrame, threshold: float = 0.75, width: int = 5)
             .groupBy("bucket", "class").agg(F.sum("shared").alias("shared")))
 
 
-def without_crowded(buckets: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
-    """Buckets in which each class passes over its most crowded signatures, as many as it can spare."""
-    @F.pandas_udf("long")
-    def spare(n: pd.Series) -> pd.Series:
-        return pd.Series(spare_signatures(n.to_numpy(np.int64), threshold))
+def without_crowded(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Buckets in which each class passes over its most crowded signatures, as many as it can spare.
 
+    All classes go by one order, so the least crowded signature that two
+    linked classes share stays for both.
+    """
     crowd = buckets.groupBy("bucket").agg(F.count("*").alias("crowd"))
     order = Window.partitionBy("class").orderBy(F.desc("crowd"), "bucket").rowsBetween(Window.unboundedPreceding, 0)
-    kept = (buckets.join(crowd, "bucket").join(sizes.select("class", spare("n_shingles").alias("spare")), "class")
-            .withColumn("passed", F.sum("shared").over(order)).where("passed > spare").select("bucket", "class"))
+    kept = (buckets.join(crowd, "bucket").join(classes.select("class", "n_shingles", "spare"), "class")
+            .withColumn("passed", F.sum("shared").over(order)).where("passed > spare").select("bucket", "class", "n_shingles"))
     several = kept.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     return kept.join(several, "bucket")
 
@@ -298,19 +290,22 @@ def possible_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float) -> D
             .select("a", "b", "size", "sa", "sb").mapInArrow(run, "a long, b long"))
 
 
-def pairs_between(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+def pairs_between(buckets: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """Pairs of classes that share a bucket but lie in different components, each once.
 
     One class of every such pair is outside its bucket's largest component, so
     only those few are paired with the rest of the bucket.
     """
     placed = buckets.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
-        "bucket", "class", F.coalesce("root", "class").alias("root"))
+        "bucket", "class", "n_shingles", F.coalesce("root", "class").alias("root"))
     main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
             .agg(F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("main")).where("roots > 1"))
     mixed = stage_table(placed.join(main.select("bucket", "main"), "bucket"), "mixed")
-    return (mixed.where("root <> main").select("bucket", F.col("class").alias("c"), F.col("root").alias("other"))
-            .join(mixed.select("bucket", "class", "root"), "bucket").where("other <> root")
+    low = F.lit(threshold - 1e-9)
+    outside = mixed.where("root != main").select("bucket", F.col("class").alias("c"), F.col("root").alias("other"), F.col("n_shingles").alias("n"))
+    return (outside.join(mixed.select("bucket", "class", "root", "n_shingles", "main"), "bucket")
+            .where((F.col("other") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("c") < F.col("class")))
+                   & (F.least("n", "n_shingles") >= low * F.greatest("n", "n_shingles")))
             .select(F.least("c", "class").alias("a"), F.greatest("c", "class").alias("b")).distinct())
 
 
@@ -325,18 +320,18 @@ def link_classes(docs: DataFrame, classes: DataFrame, threshold: float = 0.75, w
     found = stage_table(shared_signatures(docs, threshold, width), "signatures")
     sketches = stage_table(classes.join(found.select("class").distinct(), "class", "left_semi")
                            .dropDuplicates(["class"]), "sketches")
-    buckets = stage_table(without_crowded(found, sketches, threshold), "buckets")
+    buckets = stage_table(without_crowded(found, sketches), "buckets")
     lead = buckets.groupBy("bucket").agg(F.min("class").alias("a"))
     first = buckets.join(lead, "bucket").where("class > a").select("a", F.col("class").alias("b")).distinct()
     first = stage_table(possible_pairs(first, sketches, threshold), "pairs")
-    second = possible_pairs(pairs_between(buckets, connected_components(first)), sketches, threshold)
+    second = possible_pairs(pairs_between(buckets, connected_components(first), threshold), sketches, threshold)
     tested = stage_table(first.union(second), "pairs")
 
     sets = stage_table(class_sets(docs, tested.select(F.explode(F.array("a", "b")).alias("class")).distinct(), width), "sets")
     links = stage_table(similar_pairs(tested, sets, threshold), "links")
     roots = connected_components(links)
     # Pairs that a false first match had put into one component.
-    rest = possible_pairs(pairs_between(buckets, roots).join(tested, ["a", "b"], "left_anti"), sketches, threshold)
+    rest = possible_pairs(pairs_between(buckets, roots, threshold).join(tested, ["a", "b"], "left_anti"), sketches, threshold)
     more = stage_table(similar_pairs(rest, sets, threshold), "links")
     return connected_components(links.union(more)) if more.head(1) else roots
 
@@ -348,8 +343,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int =
     document's own included. Rows without an id can link others but are never
     named; where a whole group has no id, ``component_id`` is null.
     """
-    members = stage_table(text_classes(docs, width), "classes")
-    roots = link_classes(docs, members.where("class is not null").select("class", "n_shingles", "sketch"), threshold, width).withColumnRenamed("node", "class")
+    members = stage_table(text_classes(docs, threshold, width), "classes")
+    roots = link_classes(docs, members.where("class is not null").drop("doc_id"), threshold, width).withColumnRenamed("node", "class")
     placed = (members.groupBy("class").agg(F.min("doc_id").alias("low")).where("class is not null")
               .join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")))
     named = placed.join(placed.groupBy("root").agg(F.min("low").alias("component_id")), "root").select("class", "component_id")

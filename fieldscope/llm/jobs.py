@@ -7,10 +7,11 @@ digests that are cheap to store and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldscope.llm import jaccard_join, line_dedup, quality_rules
+from fieldscope.llm import decontamination, jaccard_join, language_id, line_dedup, packing, quality_rules
+from fieldscope.llm.tokens import tokenizer_file
 from fieldscope.sources.tables import read_table
 
 
@@ -31,3 +32,30 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, named by its smallest ``doc_id``."""
     return jaccard_join.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    found = decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        decontamination.is_contaminated().alias("contaminated"))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences."""
+    pieces = packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def fold_of(doc_id: Column, folds: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo ``folds``; a missing id counts as empty text."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document, learned from three of four folds of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    held_out = fold_of(F.col("doc_id"), 4) == 2
+    found = language_id.identify_languages(docs, *language_id.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
