@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldscope.llm import decontamination, jaccard_join, language_id, line_dedup, packing, quality_rules
+from fieldscope.llm import decontamination, jaccard_join, kneser_ney, language_id, license_scan, line_dedup, packing, personal_data, quality_rules, token_counts
 from fieldscope.llm.tokens import tokenizer_file
 from fieldscope.sources.tables import read_table
 
@@ -59,3 +59,39 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold_of(F.col("doc_id"), 4) == 2
     found = language_id.identify_languages(docs, *language_id.learn_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """The licence statements that every document contains."""
+    found = license_scan.find_licenses(read_table(spark, root, "documents"))
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), F.array_join("licenses", ",").alias("licenses"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a word model learned from nine of ten folds."""
+    docs = read_table(spark, root, "documents")
+    held_out = fold_of(F.col("doc_id"), 10) == 0
+    model = kneser_ney.learn(docs.where(~held_out))
+    return kneser_ney.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model["tokens"]).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = read_table(spark, root, "documents")
+    found = personal_data.find_personal_data(docs, *personal_data.learn_field(docs))
+    exact = F.filter("spans", lambda s: s["exact"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(exact, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
