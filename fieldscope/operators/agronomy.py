@@ -120,10 +120,13 @@ def field_uniformity(counts: DataFrame, by: Sequence[str] = ("field_id",), count
         F.count("*").alias("n_images"),
         F.sum(n).cast("bigint").alias("total_count"),
         F.avg(n.cast("double")).alias("mean_count"),
-        F.stddev_pop(n.cast("double")).alias("_sd"),
+        F.count(n).cast("decimal(18,0)").alias("_n"), F.sum(n).cast("decimal(18,0)").alias("_s"),
+        F.sum(n.cast("bigint") * n).cast("decimal(18,0)").alias("_ss"),
     )
-    return (stats.withColumn("cv", coefficient_of_variation(F.col("_sd"), F.col("mean_count")))
-            .drop("_sd"))
+    # From whole sums, so the row order cannot move a field over a health limit.
+    sd = F.sqrt((F.col("_n") * F.col("_ss") - F.col("_s") * F.col("_s")).cast("double")) / F.col("_n").cast("double")
+    return (stats.withColumn("cv", coefficient_of_variation(sd, F.col("mean_count")))
+            .drop("_n", "_s", "_ss"))
 
 
 REPORT_COLUMNS = ["region", "n_images", "total_count", "mean_count", "cv", "health",

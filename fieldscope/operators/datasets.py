@@ -87,7 +87,7 @@ def build_manifest(docs: DataFrame) -> DataFrame:
             .select(stem.alias("image_id"), "coco_image_id", "source",
                     F.concat(F.col("source"), F.lit("/"), F.col("file_name")).alias("path"),
                     "width", "height",
-                    F.coalesce(F.size("_b"), F.lit(0)).cast("int").alias("bbox_count"),
+                    F.when(F.col("_b").isNotNull(), F.size("_b")).otherwise(0).cast("int").alias("bbox_count"),
                     F.coalesce(F.to_json("_b"), F.lit("[]")).alias("boxes")))
 
 
@@ -232,7 +232,7 @@ def yolo_labels(manifest_split: DataFrame, boxes: DataFrame, default_size: float
              .select("source", "coco_image_id", F.transform("_l", lambda e: e["line"]).alias("_lines")))
     m = manifest_split.where(F.col("source").isNotNull() & F.col("path").isNotNull())
     j = m.join(lines, ["source", "coco_image_id"], "left")
-    n = F.coalesce(F.size("_lines"), F.lit(0))
+    n = F.when(F.col("_lines").isNotNull(), F.size("_lines")).otherwise(0)
     content = F.when(n > 0, F.concat(F.array_join("_lines", "\n"), F.lit("\n"))).otherwise(F.lit(""))
     return j.select("source", "coco_image_id", "split", "image_id",
                     F.format_string("labels/%s/%s.txt", F.col("split"), F.col("image_id")).alias("label_path"),

@@ -86,16 +86,6 @@ def preferred_image_file(images: DataFrame, priority=IMAGE_EXTENSIONS) -> DataFr
 
 # ---------------------------------------------------------------- label files
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table stored in few splits over the session's parallelism.
-
-    Row-heavy work on a table read as one or two splits (one small file,
-    one row group) would otherwise run in that many tasks.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def _label_line_array(label_files: DataFrame) -> DataFrame:
     """Per label file, its lines as an array of structs with a classification.
 
@@ -105,7 +95,7 @@ def _label_line_array(label_files: DataFrame) -> DataFrame:
     array, so no per-line expression is evaluated twice.
     """
     pieces = F.split(F.col("content"), "\n", -1)
-    staged = (spread(label_files.select("path", "content"))
+    staged = (label_files.select("path", "content").repartition("path")
               .select("path", pieces.alias("_pieces"))
               .withColumn("_text", F.transform("_pieces", lambda p: F.regexp_replace(p, "\r$", "")))
               .withColumn("_tokens", F.transform("_text", lambda t: F.split(

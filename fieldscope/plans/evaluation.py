@@ -20,24 +20,14 @@ from fieldscope.session import shared_dir
 from fieldscope.sinks.tables import write_table
 from fieldscope.sources.tables import Tables
 
-# Largest model dimension gathered to name the models of an evaluation.
-MAX_MODELS = 10_000
-
 BASELINE_MODEL = "base_s640_e50"
 CANDIDATE_MODEL = "tuned_s1024_e35"
 
 
 def evaluation_models(detections: DataFrame) -> list[str]:
-    """Models that ran on the evaluation set (detections with no field), sorted.
-
-    The model list is a small dimension; it is checked against ``MAX_MODELS``
-    before it is brought to the Spark driver.
-    """
-    names = (detections.where(F.col("field_id").isNull()).select("model").distinct()
-             .limit(MAX_MODELS + 1).collect())
-    if len(names) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models in the evaluation set; pass the models explicitly")
-    return sorted(r.model for r in names)
+    """Models that ran on the evaluation set (detections with no field), sorted."""
+    names = detections.where(F.col("field_id").isNull() & F.col("model").isNotNull()).select("model").distinct()
+    return sorted(r.model for r in names.collect())
 
 
 class EvaluationSet:

@@ -6,4 +6,4 @@ SELECT d.model, t.image_key, t.box_idx, d.det_idx,
                     - greatest(least(t.x2, d.x2) - greatest(t.x1, d.x1), 0.0) * greatest(least(t.y2, d.y2) - greatest(t.y1, d.y1), 0.0))
             ELSE 0.0 END AS iou
 FROM labels t JOIN (SELECT * FROM dets_ing WHERE field_id IS NULL AND conf > 0.25) d
-  ON t.image_key = d.image_key AND d.x1 < t.x2 AND t.x1 < d.x2 AND d.y1 < t.y2 AND t.y1 < d.y2
+  ON t.image_key = d.image_key AND least(t.x2, d.x2) > greatest(t.x1, d.x1) AND least(t.y2, d.y2) > greatest(t.y1, d.y1)

@@ -41,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         base = os.environ.get("TMPDIR", "/tmp")
         path = os.path.join(base, f"fieldscope-shared-{uuid.uuid4().hex[:12]}")

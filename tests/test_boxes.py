@@ -75,3 +75,12 @@ def test_image_keys(spark):
     assert rows[0][0] == "ab.v2" and rows[0][1] == "png"
     assert rows[1][2] == "6f.v2"
     assert rows[2][1] == "ds_store"
+
+
+def test_boxes_without_area_overlap_nothing(spark):
+    from fieldscope.functions.boxes import overlaps
+
+    df = spark.createDataFrame([(0.0, 0.0, 10.0, 10.0, 5.0, 2.0, 5.0, 8.0), (0.0, 0.0, 10.0, 10.0, 5.0, 2.0, 6.0, 8.0)],
+                               [f"{b}{c}" for b in "ab" for c in ("x1", "y1", "x2", "y2")])
+    boxes = [tuple(F.col(f"{b}{c}") for c in ("x1", "y1", "x2", "y2")) for b in "ab"]
+    assert [r[0] for r in df.select(overlaps(*boxes)).collect()] == [False, True]
