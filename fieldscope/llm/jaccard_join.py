@@ -4,7 +4,8 @@ A text is its set of distinct word shingles, and two texts link when their
 sets' Jaccard similarity reaches the threshold. The hash range of shingles is
 cut into more parts than two linked sets of one size band can differ in, so
 some parts hold the same shingles in both. A part's content is a signature:
-texts that share none cannot link. Texts that share one are compared first by
+texts that share none cannot link. Small sets, and all sets at low thresholds,
+use the finest parts, of one shingle each. Texts that share one are compared first by
 parity sketches, which can only understate how much two sets differ, and then
 by their whole sets.
 
@@ -30,6 +31,10 @@ from fieldscope.session import stage_table
 
 # Sets up to this size give each shingle as a signature: their parts could be empty.
 SINGLES = 16
+# So do all sets below this threshold. Their parts would hold about two shingles
+# each, so larger parts save no signatures, and parts of one shingle let a set
+# pass over far more of its crowded ones.
+COARSE_PARTS_FROM = 0.85
 BAND_RATIO = 1.8
 _FLUSH = 2_000_000
 
@@ -72,10 +77,12 @@ def signatures(values: np.ndarray, bounds: np.ndarray, threshold: float) -> tupl
     sizes = np.diff(bounds)
     lows = size_bands(int(sizes.max(initial=0)))
     band = np.searchsorted(lows, sizes, side="right")  # 0: each shingle signs for itself
+    if threshold < COARSE_PARTS_FROM:
+        band[:] = 0
     spare = np.maximum(np.ceil(threshold * sizes - 1e-9).astype(np.int64) - 1, 0)
     small = np.flatnonzero((sizes > 0) & (band == 0))
     found, owners = [mix(values[_ranges(bounds[small], sizes[small])])], [np.repeat(small, sizes[small])]
-    for extra in (0, 1):
+    for extra in (0, 1) if threshold >= COARSE_PARTS_FROM else ():
         level = band + extra
         own = (level > 0) & (sizes > 0)
         if extra:

@@ -82,7 +82,8 @@ def test_near_duplicates(docs, rows, nothing):
     assert jaccard_join.near_duplicate_groups(nothing).count() == 0
 
 
-def test_near_duplicates_at_the_threshold(spark):
+@pytest.mark.parametrize("percent", [75, 90])
+def test_near_duplicates_at_the_threshold(spark, percent):
     """Families whose members lie on both sides of the threshold, in sizes across the bands."""
     rng = random.Random(3)
     texts = []
@@ -94,8 +95,8 @@ def test_near_duplicates_at_the_threshold(spark):
                 own[rng.randrange(size)] = f"n{rng.random()}"
             texts.append(" ".join(own[rng.randint(0, size // 10):]))
     rows = list(enumerate(texts))
-    found = by_id(jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")))
-    assert {d: (r["n_shingles"], r["component_id"]) for d, r in found.items()} == plain.near_duplicates(rows)
+    found = by_id(jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent / 100))
+    assert {d: (r["n_shingles"], r["component_id"]) for d, r in found.items()} == plain.near_duplicates(rows, percent)
 
 
 def test_token_counts_and_packing_match_the_tokenizer(docs, rows, nothing):
