@@ -227,12 +227,15 @@ def without_crowded(buckets: DataFrame, classes: DataFrame) -> DataFrame:
     """Buckets in which each class passes over its most crowded signatures, as many as it can spare.
 
     All classes go by one order, so the least crowded signature that two
-    linked classes share stays for both.
+    linked classes share stays for both. ``passed`` counts the signatures of
+    the class up to and with this one: if it is the least crowded that a pair
+    shares, the pair shares no more than that.
     """
     crowd = buckets.groupBy("bucket").agg(F.count("*").alias("crowd"))
     order = Window.partitionBy("class").orderBy(F.desc("crowd"), "bucket").rowsBetween(Window.unboundedPreceding, 0)
     kept = (buckets.join(crowd, "bucket").join(classes.select("class", "n_shingles", "spare"), "class")
-            .withColumn("passed", F.sum("shared").over(order)).where("passed > spare").select("bucket", "class", "n_shingles"))
+            .withColumn("passed", F.sum("shared").over(order)).where("passed > spare")
+            .select("bucket", "class", "n_shingles", "passed"))
     several = kept.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     return kept.join(several, "bucket")
 
@@ -301,18 +304,23 @@ def pairs_between(buckets: DataFrame, roots: DataFrame, threshold: float) -> Dat
     """Pairs of classes that share a bucket but lie in different components, each once.
 
     One class of every such pair is outside its bucket's largest component, so
-    only those few are paired with the rest of the bucket.
+    only those few are paired with the rest of the bucket. Where signatures are
+    single shingles, a bucket pairs two classes only if they could link with
+    this signature as the least crowded they share.
     """
     placed = buckets.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
-        "bucket", "class", "n_shingles", F.coalesce("root", "class").alias("root"))
+        "bucket", "class", "n_shingles", "passed", F.coalesce("root", "class").alias("root"))
     main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
             .agg(F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("main")).where("roots > 1"))
     mixed = stage_table(placed.join(main.select("bucket", "main"), "bucket"), "mixed")
     low = F.lit(threshold - 1e-9)
-    outside = mixed.where("root != main").select("bucket", F.col("class").alias("c"), F.col("root").alias("other"), F.col("n_shingles").alias("n"))
-    return (outside.join(mixed.select("bucket", "class", "root", "n_shingles", "main"), "bucket")
+    needed = F.lit(threshold / (1 + threshold) if threshold < COARSE_PARTS_FROM else 0.0)
+    outside = mixed.where("root != main").select("bucket", F.col("class").alias("c"), F.col("root").alias("other"),
+                                                 F.col("n_shingles").alias("n"), F.col("passed").alias("p"))
+    return (outside.join(mixed.select("bucket", "class", "root", "n_shingles", "passed", "main"), "bucket")
             .where((F.col("other") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("c") < F.col("class")))
-                   & (F.least("n", "n_shingles") >= low * F.greatest("n", "n_shingles")))
+                   & (F.least("n", "n_shingles") >= low * F.greatest("n", "n_shingles"))
+                   & (F.least("p", "passed") >= needed * (F.col("n") + F.col("n_shingles")) - 1e-6))
             .select(F.least("c", "class").alias("a"), F.greatest("c", "class").alias("b")).distinct())
 
 
