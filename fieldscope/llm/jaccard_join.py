@@ -300,7 +300,28 @@ def possible_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float) -> D
             .select("a", "b", "size", "sa", "sb").mapInArrow(run, "a long, b long"))
 
 
-def pairs_between(buckets: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+def mixed_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The buckets that hold several components, each row with its class's component (``root``)
+    and the largest one of its bucket (``main``)."""
+    placed = buckets.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
+        "bucket", "class", "n_shingles", "passed", F.coalesce("root", "class").alias("root"))
+    main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
+            .agg(F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("main")).where("roots > 1"))
+    return stage_table(placed.join(main.select("bucket", "main"), "bucket"), "mixed")
+
+
+def pairs_with_a_member(mixed: DataFrame) -> DataFrame:
+    """Each class outside its bucket's largest component with one class inside, another one in every bucket.
+
+    A class close to many members of a large group so meets some of them, at one pair a bucket.
+    """
+    drawn = F.min_by("class", F.xxhash64("bucket", "class"))
+    members = mixed.where("root = main").groupBy("bucket").agg(drawn.alias("member"))
+    return (mixed.where("root <> main").join(members, "bucket")
+            .select(F.least("class", "member").alias("a"), F.greatest("class", "member").alias("b")).distinct())
+
+
+def pairs_between(mixed: DataFrame, threshold: float) -> DataFrame:
     """Pairs of classes that share a bucket but lie in different components, each once.
 
     One class of every such pair is outside its bucket's largest component, so
@@ -308,11 +329,6 @@ def pairs_between(buckets: DataFrame, roots: DataFrame, threshold: float) -> Dat
     single shingles, a bucket pairs two classes only if they could link with
     this signature as the least crowded they share.
     """
-    placed = buckets.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
-        "bucket", "class", "n_shingles", "passed", F.coalesce("root", "class").alias("root"))
-    main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
-            .agg(F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("main")).where("roots > 1"))
-    mixed = stage_table(placed.join(main.select("bucket", "main"), "bucket"), "mixed")
     low = F.lit(threshold - 1e-9)
     needed = F.lit(threshold / (1 + threshold) if threshold < COARSE_PARTS_FROM else 0.0)
     outside = mixed.where("root != main").select("bucket", F.col("class").alias("c"), F.col("root").alias("other"),
@@ -328,27 +344,26 @@ def link_classes(docs: DataFrame, classes: DataFrame, threshold: float = 0.75, w
     """``node`` and ``root``: the component of every class that links with another one.
 
     Each bucket's classes are first compared with its smallest class, which
-    joins most copies; then classes are compared only across components. No
-    link between components is missed, and linked copies are not compared pair
-    by pair.
+    joins most copies, and those left over with one member of the bucket's
+    largest component. Both rounds test whole sets. Then classes are compared
+    only across components: no link between components is missed, and linked
+    copies are not compared pair by pair.
     """
     found = stage_table(shared_signatures(docs, threshold, width), "signatures")
     sketches = stage_table(classes.join(found.select("class").distinct(), "class", "left_semi")
                            .dropDuplicates(["class"]), "sketches")
     buckets = stage_table(without_crowded(found, sketches), "buckets")
-    lead = buckets.groupBy("bucket").agg(F.min("class").alias("a"))
-    first = buckets.join(lead, "bucket").where("class > a").select("a", F.col("class").alias("b")).distinct()
-    first = stage_table(possible_pairs(first, sketches, threshold), "pairs")
-    second = possible_pairs(pairs_between(buckets, connected_components(first), threshold), sketches, threshold)
-    tested = stage_table(first.union(second), "pairs")
+    shared = stage_table(class_sets(docs, buckets.select("class").distinct(), width), "sets")
 
-    sets = stage_table(class_sets(docs, tested.select(F.explode(F.array("a", "b")).alias("class")).distinct(), width), "sets")
-    links = stage_table(similar_pairs(tested, sets, threshold), "links")
+    def linked(pairs: DataFrame) -> DataFrame:
+        return stage_table(similar_pairs(possible_pairs(pairs, sketches, threshold), shared, threshold), "links")
+
+    lead = buckets.groupBy("bucket").agg(F.min("class").alias("a"))
+    links = linked(buckets.join(lead, "bucket").where("class > a").select("a", F.col("class").alias("b")).distinct())
+    links = links.union(linked(pairs_with_a_member(mixed_buckets(buckets, connected_components(links)))))
     roots = connected_components(links)
-    # Pairs that a false first match had put into one component.
-    rest = possible_pairs(pairs_between(buckets, roots, threshold).join(tested, ["a", "b"], "left_anti"), sketches, threshold)
-    more = stage_table(similar_pairs(rest, sets, threshold), "links")
-    return connected_components(links.union(more)) if more.head(1) else roots
+    rest = linked(pairs_between(mixed_buckets(buckets, roots), threshold))
+    return connected_components(links.union(rest)) if rest.head(1) else roots
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
