@@ -222,3 +222,26 @@ def group_quartiles_conf_fp(es: EvaluationSet) -> DataFrame:
     fp = _group_quartiles(ev, ["model"], "fp")
     return (conf.withColumn("variable", F.lit("avg_conf"))
             .unionByName(fp.withColumn("variable", F.lit("fp"))))
+
+
+def annotation_review(spark: SparkSession, root: str, model: str = CANDIDATE_MODEL) -> DataFrame:
+    """Likely annotation errors: heads that all models find but nobody labelled, and labels that all miss.
+
+    A ``missing_label`` is a false positive of ``model`` that a detection of
+    every other model covers with an IoU of at least 0.5; a ``doubtful_label``
+    is a truth box that no model overlaps by 0.1.
+    """
+    es = EvaluationSet(spark, root, materialize=True)
+    corners = ["x1", "y1", "x2", "y2"]
+    false = (es.eval.detection_matches().where((F.col("model") == model) & (F.col("best_iou") < es.eval.iou_threshold))
+             .select("image_key", F.col("det_idx").alias("box_idx"), *corners, "conf"))
+    others = [m for m in es.models if m != model]
+    seen = (_iou_pairs(false, es.detections.where(F.col("model") != model)).where("iou >= 0.5")
+            .groupBy("image_key", "box_idx").agg(F.countDistinct("model").alias("n")))
+    missing = (false.join(seen, ["image_key", "box_idx"], "left").where(F.coalesce("n", F.lit(0)) == len(others))
+               .select(F.lit("missing_label").alias("kind"), "image_key", F.col("box_idx").alias("idx"), *corners, "conf"))
+    doubtful = (es.misses(0.1).groupBy("image_key", F.col("box_idx").alias("idx"))
+                .agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in corners]).where(F.col("n") == len(es.models))
+                .select(F.lit("doubtful_label").alias("kind"), "image_key", "idx", *corners,
+                        F.lit(None).cast("double").alias("conf")))
+    return missing.union(doubtful)

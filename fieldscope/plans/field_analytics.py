@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldscope.functions.numeric import round_half_up
-from fieldscope.operators import agronomy, ingest
+from fieldscope.operators import agronomy, ingest, uploads
 from fieldscope.operators.suppression import nms
+from fieldscope.session import new_work_dir, stage_table
 from fieldscope.sinks.tables import write_table
 from fieldscope.sources.tables import Tables
 
@@ -135,3 +136,46 @@ def flight_image_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def field_report_display(spark: SparkSession, root: str) -> DataFrame:
     """The field report with its display forms and the advice of each health band."""
     return agronomy.display_report(field_report(spark, root))
+
+
+def _counts(t: Tables) -> DataFrame:
+    return agronomy.detection_counts(t.flight_images, _counted(t, agronomy.PRODUCTION_MODEL))
+
+
+def field_report_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The field report per field and capture week (Monday to Sunday, UTC), stored at ``out``.
+
+    Without ``out`` the table goes to a new folder in the shared folder.
+    """
+    t = Tables(spark, root)
+    counts = _counts(t).withColumn("week_start", uploads.week_start(F.col("captured_at")))
+    constants = agronomy.field_constants(spark, t.fields, t.flight_images)
+    out = out or new_work_dir(spark, "field-report-history")
+    write_table(agronomy.field_report(counts, constants, by=("field_id", "week_start")), out)
+    return spark.read.parquet(out)
+
+
+def duplicate_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Uploads that repeat an earlier picture, with both head counts, stored at ``out``.
+
+    Reports can leave these paths out. Without ``out`` the table goes to a new
+    folder in the shared folder.
+    """
+    t = Tables(spark, root)
+    repeated = stage_table(uploads.repeated_pictures(t.flight_images, t.upload_digests), "repeated-pictures")
+    counts = stage_table(_counts(t).select("image_path", "n"), "head-counts")
+    out = out or new_work_dir(spark, "duplicate-uploads")
+    write_table(repeated.join(counts, "image_path").join(counts.toDF("original_path", "original_n"), "original_path")
+                .select("image_path", "field_id", "original_path", "original_field_id", "n", "original_n"), out)
+    return spark.read.parquet(out)
+
+
+def model_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Mean head count and confidence per model and week on field uploads, jumps over 10 % flagged."""
+    t = Tables(spark, root)
+    return uploads.weekly_drift(t.flight_images, t.detections, suppress_duplicates(spark, root))
+
+
+def scout_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Where to look in patchy fields: images far below the mean head count of an uneven flight."""
+    return uploads.thin_spots(stage_table(_counts(Tables(spark, root)), "head-counts"))

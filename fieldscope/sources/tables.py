@@ -15,6 +15,7 @@ RAW_TABLES = {
     "flight_images": "field uploads, one row per uploaded image",
     "fields": "field registry with optional agronomic overrides",
     "training_epochs": "detector training logs, one row per logged epoch",
+    "upload_digests": "digests of the decoded pixels of uploaded pictures",
 }
 
 
