@@ -167,8 +167,27 @@ def test_personal_data(spark, nothing):
 
 
 def test_licenses(spark, nothing):
-    texts = [(k, f"{prose(k, k)} {s}. {prose(k + 1, 9)}") for k, s in enumerate(license_scan.STATEMENTS.values())]
-    docs = spark.createDataFrame([*texts, (20, None), (21, "license"), (22, prose(5, 500))], "doc_id long, text string")
-    found = {d: r["licenses"] for d, r in by_id(license_scan.find_licenses(docs)).items()}
-    assert found == {**{k: [name] for k, name in enumerate(license_scan.STATEMENTS)}, 20: [], 21: [], 22: []}
+    statements = {
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "Licensed under the BSD 3-Clause License": "BSD-3-Clause",
+        "Licensed under the Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "Released under the MIT License": "MIT",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "MPL-2.0",
+        "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either version 2.1 of": "LGPL-2.1",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under either the MIT License or the Apache License 2.0": "Apache-2.0,MIT",
+        "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause\n": "BSD-2-Clause,GPL-2.0",
+        "All rights reserved": license_scan.RIGHTS,
+        "A licence for all": "",
+    }
+    bodies = {p.read_text(): p.stem for p in license_scan.TEXTS.glob("*.txt")}
+    wanted = list({**statements, **bodies}.items())
+    texts = [(k, f"{prose(k, 3 * k)} {s}. {prose(k + 1, 9)}") for k, (s, _) in enumerate(wanted)]
+    docs = spark.createDataFrame([*texts, (90, None), (91, "license"), (92, prose(5, 500))], "doc_id long, text string")
+    found = {d: ",".join(r["licenses"]) for d, r in by_id(license_scan.find_licenses(docs)).items()}
+    assert found == {**{k: name for k, (_, name) in enumerate(wanted)}, 90: "", 91: "", 92: ""}
     assert license_scan.find_licenses(nothing).count() == 0
