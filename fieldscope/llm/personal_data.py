@@ -24,8 +24,12 @@ KINDS = ["email", "ip", "card", "phone"]
 OTHER = len(KINDS)
 SHAPES = 1 << 14
 ROUNDS = 8
-# How strongly repeats of a token pull towards one label, in nats.
+# How strongly repeats of a token pull towards one label, in nats: short numbers recur by chance,
+# while each digit of a longer one makes that ten times less likely.
 REPEAT_PULL = 2.0
+DIGIT_PULL = np.log(10)
+# Log-potential of labels that a group of repeats cannot have; outweighs any number of members.
+NEVER = -1e6
 # Neighbours are labelled tokens at most so many characters apart.
 REACH = 12
 
@@ -130,10 +134,10 @@ def learn_field(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             np.clip(np.log(joint / joint.sum(0) / joint.sum(1)[:, None]), -2, 2))
 
 
-def label_tokens(unary: np.ndarray, chain: np.ndarray, repeats: np.ndarray, near: np.ndarray) -> np.ndarray:
-    """Each token's beliefs after loopy message passing over neighbour and repeat links."""
+def label_tokens(unary: np.ndarray, chain: np.ndarray, repeats: np.ndarray, pulls: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Each node's beliefs after loopy message passing over neighbour links and links of repeats to their group."""
     links = np.concatenate([chain, repeats])
-    pull = np.broadcast_to(np.eye(OTHER + 1) * REPEAT_PULL, (len(repeats), OTHER + 1, OTHER + 1))
+    pull = np.eye(OTHER + 1) * pulls[:, None, None]
     weights = np.concatenate([np.broadcast_to(near, (len(chain), OTHER + 1, OTHER + 1)), pull])
     source, target = np.r_[links[:, 0], links[:, 1]], np.r_[links[:, 1], links[:, 0]]
     weights = np.concatenate([weights, weights.transpose(0, 2, 1)])
@@ -160,20 +164,20 @@ def find_personal_data(docs: DataFrame, by_shape: np.ndarray, near: np.ndarray)
 
     def added(texts: list[str], found: list[list[Span]], signs, blank) -> list[list[Span]]:
         weights, pairs = model.value
-        tokens, chain, repeats = [], [], []
+        tokens, chain, groups = [], [], []
         for doc, text in enumerate(texts):
             own = marked_tokens(text, found[doc], signs, blank) if signs.search(text) else []
-            seen: dict[str, int] = {}
+            seen: dict[str, list[int]] = {}
             for k, (a, b, kind) in enumerate(own):
                 at = len(tokens)
                 if k and a - own[k - 1][1] <= REACH:
                     chain.append((at - 1, at))
                 digits = re.sub("[^0-9]", "", text[a:b])
                 key = digits if len(digits) > 3 else text[a:b].lower()
-                if key in seen:
-                    repeats.append((seen[key], at))
-                seen[key] = at
+                seen.setdefault(key, []).append(at)
                 tokens.append((doc, a, b, kind, shape_of(text[a:b])))
+            groups += [(len(key) * DIGIT_PULL if len(key) > 3 and key.isdigit() else REPEAT_PULL, members)
+                       for key, members in seen.items() if len(members) > 1]
         out: list[list[Span]] = [[] for _ in texts]
         if not tokens:
             return out
@@ -182,8 +186,17 @@ def find_personal_data(docs: DataFrame, by_shape: np.ndarray, near: np.ndarray)
         sure = np.flatnonzero(table[:, 3] != OTHER)
         unary[sure] = -20
         unary[sure, table[sure, 3]] = 0
+        # Repeats meet in one node per group. Where patterns found some of them, their kinds alone decide it.
+        shared, repeats, pulls = np.zeros((len(groups), OTHER + 1)), [], []
+        for k, (pull, members) in enumerate(groups):
+            exact = [x for x in table[members, 3].tolist() if x != OTHER]
+            if exact:
+                shared[k] = [np.log(exact.count(kind) / len(exact)) if kind in exact else NEVER for kind in range(OTHER + 1)]
+            own = [x for x in members if table[x, 3] == OTHER]
+            repeats += [(len(tokens) + k, x) for x in own]
+            pulls += [pull] * len(own)
         links = [np.array(x, np.int64).reshape(-1, 2) for x in (chain, repeats)]
-        kinds = label_tokens(unary, *links, pairs).argmax(axis=1)
+        kinds = label_tokens(np.concatenate([unary, shared]), *links, np.array(pulls), pairs)[:len(tokens)].argmax(axis=1)
         for (doc, a, b, kind, _), new in zip(tokens, kinds.tolist()):
             if kind == OTHER and new != OTHER and b > a:
                 if out[doc] and out[doc][-1][1] == new and a - out[doc][-1][2] == 1:

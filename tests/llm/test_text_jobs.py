@@ -166,6 +166,16 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_personal_data(nothing, *personal_data.learn_field(nothing)).count() == 0
 
 
+def test_personal_data_repeated_often(spark):
+    # Numbers made up for the test; most numbers of the same shape in the corpus are not phone numbers.
+    text = "call +44 20 7946 0958 today" + "".join(f" and plot {w} asked for 7946 0958 again" for w in "abcdefghijklmnopqrstuvwxyz")
+    others = [(k, f"lot {1000 + k} weighs {3000 + 7 * k} kilos and not {5000 + k} here") for k in range(1, 400)]
+    docs = spark.createDataFrame([(0, text), *others], "doc_id long, text string")
+    found = by_id(personal_data.find_personal_data(docs, *personal_data.learn_field(docs)))
+    assert [text[s["start"]:s["end"]] for s in found[0]["spans"] if s["kind"] == "phone"] == ["+44 20 7946 0958"] + ["7946 0958"] * 26
+    assert not any(found[k]["spans"] for k, _ in others)
+
+
 def test_licenses(spark, nothing):
     statements = {
         "Licensed under the Apache License, Version 2.0": "Apache-2.0",
