@@ -27,7 +27,7 @@ AUTOMATON_WORDS = 100_000
 class SuffixAutomaton:
     """All word sequences of the added items, with the items in which each matching passage lies."""
 
-    def __init__(self, items: list[tuple[str, list[int]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[int]]], window: int):
         self.window = window
         self.moves: list[dict[int, int]] = [{}]
         self.links, self.lengths = [-1], [0]
@@ -38,15 +38,16 @@ class SuffixAutomaton:
         self.anchored: dict[int, set[str]] = {}
         shorts: dict[int, dict[int, set[str]]] = {}
         for name, words in items:
+            named = {name} - {None}
             state = length = 0
             for word in words:
                 state, length = self.step(state, length, word)
                 if length >= window:
-                    self.anchored.setdefault(self.window_state(state), set()).add(name)
+                    self.anchored.setdefault(self.window_state(state), set()).update(named)
             if 0 < len(words) < window:
                 while self.lengths[self.links[state]] >= len(words):
                     state = self.links[state]
-                shorts.setdefault(state, {}).setdefault(len(words), set()).add(name)
+                shorts.setdefault(state, {}).setdefault(len(words), set()).update(named)
         self.shorts = shorts
         self.shortest = min((min(len(w), window) for _, w in items if w), default=window)
 
@@ -117,7 +118,7 @@ def item_blocks(benchmark: DataFrame, window: int) -> Iterator[tuple[np.ndarray,
         return vocabulary, SuffixAutomaton([(n, np.searchsorted(vocabulary, w).tolist()) for n, w in items], window)
 
     held, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("item_id is not null").toLocalIterator():
+    for row in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
         data = np.frombuffer((row[1] or "").encode(), np.uint8)
         starts, ends, _ = split_words(data, np.array([0, len(data)]), in_word)
         if len(starts):
@@ -136,8 +137,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
     ``spans`` are the merged byte ranges ``start``, ``end`` (exclusive, in
     UTF-8) of benchmark passages, ``items`` the sorted ids, as text, of the
     items they hold, ``n_hit`` the words inside. A null or empty text has no
-    words, and items without words match nothing. Repeated rows each get their
-    own result.
+    words, and items without words match nothing. Passages of items without an
+    id count as all others, only ``items`` cannot name them. Repeated rows each
+    get their own result.
     """
     schema = "row struct<doc_id: bigint, text: string>, n_words long, items array<string>, hits array<long>"
     found = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).alias("row"),

@@ -133,6 +133,15 @@ def test_benchmark_passages(spark, nothing):
     assert decontamination.find_passages(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_items_without_an_id(spark):
+    item = " ".join(f"q{i}" for i in range(20))
+    items = spark.createDataFrame([(None, item), (None, "short item here"), (7, "another short one")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"before {item} after"), (2, "a short item here b"), (3, "another short one"), (4, "clean")], "doc_id long, text string")
+    found = {d: (r["n_hit"], r["items"]) for d, r in by_id(decontamination.find_passages(docs, items)).items()}
+    assert found == {1: (20, []), 2: (3, []), 3: (3, ["7"]), 4: (0, [])}
+    assert sorted(by_id(decontamination.remove_passages(docs, items))) == [4]
+
+
 def test_languages_on_held_out_texts(spark, docs, nothing):
     make = {"en": "the and with that this field wheat", "fr": "les des été avec champ blé où", "de": "und der nicht für Feld schön"}
     rows = [(lang, " ".join(random.Random(k).choices(words.split(), k=30))) for k in range(20) for lang, words in make.items()]
