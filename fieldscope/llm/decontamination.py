@@ -247,12 +247,13 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, per
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    key = [F.col("doc_id").cast("long").alias("_id"), F.xxhash64(F.col("text").cast("string")).alias("_text")]
     hit = (find_passages(docs, benchmark, window).where("n_hit > 0")
-           .select(*[k for k in (F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))],
-                   is_contaminated(percent).alias("_bad"), F.col("spans").alias("_spans")).dropDuplicates(["_id", "_text"]))
-    marked = docs.withColumns({"_id": key[0], "_text": key[1]}).alias("d")
-    joined = marked.join(hit.alias("h"), F.col("d._id").eqNullSafe(F.col("h._id")) & (F.col("d._text") == F.col("h._text")), "left")
-    kept = joined.where(~F.coalesce("_bad", F.lit(False)))
-    clean = F.when(F.size("_spans") > 0, cut(F.col("text").cast("string"), F.col("_spans"))).otherwise(F.col("text"))
-    return kept.select(*[clean.alias(c) if c == "text" else F.col(f"d.{c}") for c in docs.columns])
+           .select("doc_id", F.xxhash64("text").alias("text_hash"), is_contaminated(percent).alias("bad"), "spans")
+           .dropDuplicates(["doc_id", "text_hash"]).alias("hit"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.xxhash64(F.col("text").cast("string")).alias("text_hash")).alias("own")
+    same = F.col("own.doc_id").eqNullSafe(F.col("hit.doc_id")) & (F.col("own.text_hash") == F.col("hit.text_hash"))
+    kept = rows.join(hit, same, "left").where(~F.coalesce("bad", F.lit(False)))
+    text = F.col("row")["text"]
+    clean = F.when(F.size("spans") > 0, cut(text.cast("string"), F.col("spans"))).otherwise(text)
+    return kept.select(*[(clean if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])

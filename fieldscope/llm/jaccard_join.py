@@ -142,7 +142,7 @@ def sketch_difference(x: bytes, y: bytes) -> int:
 
 
 def text_classes(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``class``, ``sketch`` and ``spare`` (signatures) of each row.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``class``, ``sketch`` and ``spare`` (signatures) of each row.
 
     Equal shingle sets have equal classes; the empty set has none.
     """
@@ -150,13 +150,14 @@ def text_classes(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> Da
         for rows, values, cuts in _sets(batches, width):
             sizes = np.diff(cuts)
             yield pa.RecordBatch.from_arrays([
-                rows.column(0), pa.array(sizes, pa.int64()),
+                rows.column(0), rows.column(2), pa.array(sizes, pa.int64()),
                 pa.array(set_classes(cuts, values).view(np.int64), pa.int64(), mask=sizes == 0),
                 pa.array(parity_sketches(values, cuts), pa.binary()), pa.array(signatures(values, cuts, threshold)[2]),
-            ], names=["doc_id", "n_shingles", "class", "sketch", "spare"])
+            ], names=["doc_id", "text_hash", "n_shingles", "class", "sketch", "spare"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, class long, sketch binary, spare long")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), text, F.xxhash64(text).alias("text_hash")).mapInArrow(
+        run, "doc_id long, text_hash long, n_shingles long, class long, sketch binary, spare long")
 
 
 def shared_signatures(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -366,6 +367,15 @@ def link_classes(docs: DataFrame, classes: DataFrame, threshold: float = 0.75, w
     return connected_components(links.union(rest)) if rest.head(1) else roots
 
 
+def grouped_rows(docs: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Each row's ``doc_id``, ``text_hash`` and ``n_shingles``, with the ``root`` class of its group (null: no words)."""
+    members = stage_table(text_classes(docs, threshold, width), "classes")
+    linked = members.where("class is not null").drop("doc_id", "text_hash")
+    roots = link_classes(docs, linked, threshold, width).withColumnRenamed("node", "class")
+    return members.join(roots, "class", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("root", "class").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, one row per row of ``docs``.
 
@@ -373,22 +383,23 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int =
     document's own included. Rows without an id can link others but are never
     named; where a whole group has no id, ``component_id`` is null.
     """
-    members = stage_table(text_classes(docs, threshold, width), "classes")
-    roots = link_classes(docs, members.where("class is not null").drop("doc_id"), threshold, width).withColumnRenamed("node", "class")
-    placed = (members.groupBy("class").agg(F.min("doc_id").alias("low")).where("class is not null")
-              .join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")))
-    named = placed.join(placed.groupBy("root").agg(F.min("low").alias("component_id")), "root").select("class", "component_id")
-    return members.join(named, "class", "left").select(
+    rows = stage_table(grouped_rows(docs, threshold, width), "groups")
+    named = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(named, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """``docs`` without near-duplicates: of each group the row with the smallest ``doc_id`` stays.
 
-    Texts that link with nothing stay, empty ones included. Repeated rows of
-    one id are cut to one; rows without an id cannot be told apart and stay.
+    Texts that link with nothing stay, empty ones included, also where several
+    texts share an id. Rows of equal id and text are cut to one; rows without an
+    id cannot be told apart and stay.
     """
-    groups = near_duplicate_groups(docs, threshold, width)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(
-        docs.where("doc_id is null"))
+    rows = stage_table(grouped_rows(docs, threshold, width).where("doc_id is not null"), "groups")
+    first = rows.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
+    kept = first.union(rows.where("root is null").select("doc_id", "text_hash")).distinct()
+    own = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                      F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    return (own.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
+            .unionByName(docs.where("doc_id is null")))

@@ -158,7 +158,7 @@ def learn(docs: DataFrame) -> dict:
         part = TaskContext.get().partitionId()
         keys, counts = gathered(batches)
         save(folder, f"pairs-{part}", keys)
-        save(folder, f"pair-counts-{part}", counts.astype(np.uint32))
+        save(folder, f"pair-counts-{part}", counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
         before = (keys >> np.uint64(32)).astype(np.int64) - part * width
         kinds = [np.bincount(before, counts, width)] + [np.bincount(before[own], minlength=width) for own in (counts == 1, counts == 2, counts > 2)]
         save(folder, f"contexts-{part}", np.stack(kinds).astype(np.int64))
@@ -195,7 +195,7 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
     """
     def run(batches):
         folder, starts, width = model["folder"], model["starts"], model["width"]
-        size, total = starts[-1], max(model["tokens"], 1)
+        size, total = starts[-1], model["tokens"]
         n_parts = len(starts) - 1
         table = WordTable(folder, starts)
         counts = [load(folder, f"counts-{p}") for p in range(n_parts)]

@@ -49,7 +49,7 @@ NAMES = _names()
 # What comes before a name where a text is put under the licence; further licences may follow by "or" and "and".
 GRANT = (r"(?:\b(?:under|terms of|conditions of|subject to|licen[sc]e)(?: either)?(?: the| a)?|\G(?: licen[sc]e)?(?: international)?(?: or| and)(?: the)?) "
          rf"({'|'.join(NAMES.values())})(?![.\w])")
-SPDX = r"SPDX-License-Identifier:[ \t]*((?:[(]*[A-Za-z][\w.+-]*[)]*)(?:[ \t]+(?:OR|AND|WITH)[ \t]+[(]*[A-Za-z][\w.+-]*[)]*)*)"
+SPDX = r"SPDX-License-Identifier:[ \t]*((?:[(]*[A-Za-z][\w.+-]*[)]*)(?:[ \t]+(?:OR|AND|WITH)[ \t]+[(]*[A-Za-z][\w.+-]*[)]*)*+)"
 
 
 def shingle_hashes(text: Column) -> Column:
@@ -61,7 +61,7 @@ def shingle_hashes(text: Column) -> Column:
 
 def named_licenses(text: Column) -> Column:
     """The licences that statements, SPDX tags and rights notices in a text name, one entry per mention."""
-    words = F.regexp_replace(F.lower(text), r"(?:[^a-z0-9.]|\.(?![0-9]))+", " ")
+    words = F.regexp_replace(F.regexp_replace(F.lower(text), r"\.(?![0-9])", " "), "[^a-z0-9.]+", " ")
 
     def known(name: Column) -> Column:
         return F.coalesce(*[F.when(name.rlike(f"^(?:{pattern})$"), F.lit(licence)) for licence, pattern in NAMES.items()])

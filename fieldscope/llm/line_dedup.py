@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldscope.session import stage_table
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -26,24 +28,26 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int
     of one id count as one document and are each cut alike; rows without an id
     count together as one more document, with the smallest id. Columns named
     ``n_lines`` or ``n_dropped`` are replaced; all others pass through.
+
+    The common lines are stored before the texts are read again, so that a line
+    in a large share of all documents can be joined by several tasks.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lines = F.split(text, "\n", -1)
-    row = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.xxhash64(text).alias("_text")]
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    lines = F.split("text", "\n", -1)
+    key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.xxhash64("text").alias("text_hash")]
 
-    placed = (docs.select("doc_id", *row, F.posexplode(lines).alias("position", "line"))
+    placed = (rows.select("doc_id", *key, F.posexplode(lines).alias("position", "line"))
               .where(F.char_length("line") >= min_chars)
               .withColumn("key", line_key(F.col("line"))).where(F.char_length("key") >= min_chars)
-              .select("doc_id", "_id", "_text", "position", F.xxhash64("key").alias("hash")))
-    common = (placed.groupBy("hash").agg(F.count_distinct("_id").alias("n"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n") >= min_documents).select("hash", "keeper"))
+              .select("doc_id", "id", "text_hash", "position", F.xxhash64("key").alias("hash")))
+    common = stage_table(placed.groupBy("hash").agg(F.count_distinct("id").alias("n"), F.max("doc_id").alias("keeper"))
+                         .where(F.col("n") >= min_documents).select("hash", "keeper"), "common-lines")
     dropped = (placed.join(common, "hash").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-               .groupBy("_id", "_text").agg(F.collect_set("position").alias("_dropped")))
+               .groupBy("id", "text_hash").agg(F.collect_set("position").alias("dropped")))
 
-    kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines").cast("int") - 1), "_dropped")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     joined = F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(kept, lambda i: all_lines[i]), "\n"))[0]
-    return (docs.withColumns({"_id": row[0], "_text": row[1]}).join(dropped, ["_id", "_text"], "left")
-            .withColumn("n_lines", F.size(lines).cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("n_dropped") > 0, joined).otherwise(text))
-            .drop("_id", "_text", "_dropped"))
+    text = F.when(F.size("dropped") > 0, joined).otherwise(F.col("text")).alias("text")
+    added = [F.size(lines).cast("long").alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped")]
+    passed = [text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return rows.select("row", "text", *key).join(dropped, ["id", "text_hash"], "left").select(*passed, *added)

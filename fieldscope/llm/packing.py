@@ -10,6 +10,8 @@ windows, and the last one into lengths that are powers of two.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,14 @@ from fieldscope.llm.tokens import SPLIT_PATTERN, read_vocabulary
 END_ID = 0
 _BATCH = 2048
 
+@lru_cache(1)
+def whole_tokenizer(definition: str):
+    """The tokenizer that a ``.json`` file's text defines."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
 Piece = tuple[int | None, int, np.ndarray, int]  # document, start in it, ids, its length
 
 
@@ -93,22 +103,28 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024) -> DataF
     """
     if length & (length - 1) or length < 2:
         raise ValueError(f"length must be a power of two, not {length}")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((*read_vocabulary(tokenizer), Path(tokenizer).read_text(encoding="utf-8")))
 
     def run(batches):
         import tiktoken
 
-        ranks, special = vocabulary.value
+        ranks, special, definition = vocabulary.value
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         packer = WindowPacker(length)
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
         sequence = TaskContext.get().partitionId() << 40
         rows = []
 
+        def encode(text):
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # a run of blanks too long for the fast encoder's pattern
+                return whole_tokenizer(definition).encode(text, add_special_tokens=False).ids
+
         def windows():
             for batch in batches:
                 for doc_id, text in zip(batch.column(0), batch.column(1)):
-                    ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                    ids = encode(text.as_py() or "")
                     yield from packer.add(doc_id.as_py(), np.array([*ids, END_ID], "<u4"))
             yield from packer.close()
 

@@ -25,6 +25,8 @@ RULES: list[tuple[str, str]] = [
     ("shouting", "n_capitals >= 50 and 2 * n_capitals > word_chars"),
 ]
 
+MEASUREMENTS = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_full_lines", "n_dup_lines", "n_repeat_words"]
+
 # Versioned policies: the rules a document must pass.
 POLICIES: dict[str, list[str]] = {
     "base": ["too_few_words", "repeated_phrases"],
@@ -63,19 +65,21 @@ def evaluate_rules(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     full_lines = F.filter(F.split(text, "\n", -1), lambda x: F.trim(x, F.lit(WHITE_SPACE)) != "")
-    measured = (docs.withColumn("_words", F.array_remove(F.split(text, "[ \\t-\\r]+", -1), ""))
-                .withColumn("_lines", full_lines)
+    measured = (docs.select(F.struct("*").alias("row"), text.alias("text"), full_lines.alias("lines"),
+                            F.array_remove(F.split(text, "[ \\t-\\r]+", -1), "").alias("words"))
                 .withColumns({
-                    "n_words": F.size("_words").cast("long"),
-                    "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
-                    "n_symbols": (F.char_length(text) - F.char_length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
-                    "n_capitals": (F.char_length(text) - F.char_length(F.regexp_replace(text, "[A-Z]+", ""))).cast("long"),
-                    "n_full_lines": F.size("_lines").cast("long"),
-                    "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                    "n_repeat_words": repeated_window_words(F.col("_words")).cast("long"),
-                }).drop("_words", "_lines"))
+                    "n_words": F.size("words").cast("long"),
+                    "word_chars": F.char_length(F.array_join("words", "")).cast("long"),
+                    "n_symbols": (F.char_length("text") - F.char_length(F.translate("text", "#*$%&|<>", ""))).cast("long"),
+                    "n_capitals": (F.char_length("text") - F.char_length(F.regexp_replace("text", "[A-Z]+", ""))).cast("long"),
+                    "n_full_lines": F.size("lines").cast("long"),
+                    "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+                    "n_repeat_words": repeated_window_words(F.col("words")).cast("long"),
+                }))
     bits = [F.when(F.expr(fails), F.lit(1 << k)).otherwise(0) for k, (_, fails) in enumerate(RULES)]
-    return measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
+    added = [*MEASUREMENTS, "failures"]
+    return measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long")).select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)
 
 
 def policy_mask(policy: str) -> int:
@@ -102,4 +106,4 @@ def rule_ablation(ledger: DataFrame, policy: str = "v1") -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The rows of ``docs`` that pass the policy, unchanged."""
-    return evaluate_rules(docs.select(F.struct("*").alias("_row"), "text")).where(passes(policy)).select("_row.*")
+    return evaluate_rules(docs.select(F.struct("*").alias("document"), "text")).where(passes(policy)).select("document.*")

@@ -1,6 +1,7 @@
 """Plain Python versions of what the text jobs return, for comparison on small rows."""
 
 import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -60,3 +61,44 @@ def near_duplicates(rows, percent=75):
                 x, y = find(a), find(b)
                 root[max(x, y)] = min(x, y)
     return {d: (len(sets[d]), find(d)) for d in ids}
+
+
+def word_scores(training, rows):
+    """``{doc_id: (n_tokens, n_known, base_score, score)}`` of an interpolated modified Kneser-Ney pair model."""
+    def tokens(text):
+        return [*words((text or "").translate(LOWER)), None]
+
+    singles, pairs = Counter(), Counter()
+    for text in training:
+        own = tokens(text)
+        singles.update(own)
+        pairs.update(zip([None, *own], own))
+    total, size = sum(singles.values()), len(singles)
+
+    def discount(counts):
+        sizes = [max(sum(c == k for c in counts.values()), 1) for k in (1, 2, 3, 4)]
+        share = sizes[0] / (sizes[0] + 2 * sizes[1])
+        off = [k - (k + 1) * share * sizes[k] / sizes[k - 1] for k in (1, 2, 3)]
+        return lambda c: c and min(max(off[min(c, 3) - 1], 0.1), min(c, 3) - 0.1)
+
+    endings = Counter(after for _, after in pairs)
+    off, ending_off = discount(pairs), discount(endings)
+    followed, freed = Counter(), Counter()
+    for (before, _), c in pairs.items():
+        followed[before] += c
+        freed[before] += off(c)
+    spread = sum(ending_off(c) for c in endings.values()) / len(pairs)
+
+    def log_probability(before, word):
+        low = (endings[word] - ending_off(endings[word])) / len(pairs) + spread / (size + 1)
+        if not followed[before]:
+            return math.log10(low)
+        c = pairs[before, word]
+        return math.log10((c - off(c) + freed[before] * low) / followed[before])
+
+    out = {}
+    for d, text in rows:
+        own = tokens(text)
+        base = sum(math.log10((singles[w] + 0.1) / (total + 0.1 * (size + 1))) for w in own)
+        out[d] = (len(own), sum(w in singles for w in own), base, sum(map(log_probability, [None, *own], own)))
+    return out

@@ -210,3 +210,63 @@ def test_licenses(spark, nothing):
     found = {d: ",".join(r["licenses"]) for d, r in by_id(license_scan.find_licenses(docs)).items()}
     assert found == {**{k: name for k, (_, name) in enumerate(wanted)}, 90: "", 91: "", 92: ""}
     assert license_scan.find_licenses(nothing).count() == 0
+
+
+# Names that the operators use for columns of their own while they work.
+HELPERS = ["row", "id", "_id", "_text", "text_hash", "dropped", "_dropped", "hash", "position", "words", "lines", "_words", "_lines",
+           "class", "root", "spans", "items", "hits", "bad", "document", "n_words", "failures", "first"]
+
+
+def test_other_columns_pass_through_every_stage(spark):
+    texts = [prose(k, 120) + f"\n{NOTICE}\n" + prose(k + 100, 40) for k in range(7)] + [prose(3, 120) + "\nother end"]
+    docs = spark.createDataFrame([(k, t, *[f"{h} of {k}" for h in HELPERS]) for k, t in enumerate(texts)],
+                                 "doc_id long, text string, " + ", ".join(f"`{h}` string" for h in HELPERS))
+    items = spark.createDataFrame([(1, " ".join(texts[5].split()[:14])), (2, texts[6])], "item_id long, text string")
+    stages = {"rules": (quality_rules.keep_good_documents, range(8)), "near-duplicates": (jaccard_join.keep_one_of_each_group, range(8)),
+              "lines": (lambda d: line_dedup.drop_repeated_lines(d).select(d.columns), range(8)),
+              "passages": (lambda d: decontamination.remove_passages(d, items, percent=20), range(6))}
+    for name, (stage, ids) in stages.items():
+        out = stage(docs)
+        assert out.columns == docs.columns, name
+        rows = by_id(out)
+        assert set(ids) - {7} <= set(rows), name
+        assert all(r[h] == f"{h} of {k}" for k, r in rows.items() for h in HELPERS), name
+    assert len(by_id(stages["passages"][0](docs))[5]["text"]) < len(texts[5])
+
+
+def test_two_texts_under_one_id(spark):
+    """The near copy of another document goes, the distinct text of the same id stays."""
+    first, other = prose(1, 200), prose(2, 200)
+    docs = spark.createDataFrame([(1, first), (5, first + " end"), (5, other), (6, None), (6, "")], "doc_id long, text string")
+    kept = jaccard_join.keep_one_of_each_group(docs.union(docs))
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept.collect()) == [(1, first), (5, other), (6, ""), (6, "")]
+
+
+def test_very_long_runs_of_one_kind(spark):
+    """A million non-Latin letters, dashes, blanks, points or tags in a row, beside words the patterns look for."""
+    runs = ["п" * 10 ** 6, "-" * 10 ** 6, " " * 10 ** 6, "." * 10 ** 6, "\n" * 10 ** 6, " OR MIT" * 10 ** 5]
+    texts = [f"license under{run}the MIT license. SPDX-License-Identifier: MIT{run} end" for run in runs]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all("MIT" in r["licenses"] for r in license_scan.find_licenses(docs).collect())
+    assert quality_rules.evaluate_rules(docs).where("n_words > 0").count() == line_dedup.drop_repeated_lines(docs).count() == len(runs)
+
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    found = {d: 0 for d in range(len(runs))}
+    ids = {}
+    for r in sorted(packing.pack_documents(docs, tokenizer_file()).collect(), key=lambda r: r["start"]):
+        ids[r["doc_id"]] = ids.get(r["doc_id"], b"") + bytes(r["ids"])
+        found[r["doc_id"]] += r["length"]
+    for d in (2, 4):
+        own = tokenizer.encode(texts[d], add_special_tokens=False).ids
+        assert found[d] == len(own) + 1 and ids[d] == b"".join(i.to_bytes(4, "little") for i in [*own, packing.END_ID])
+
+
+def test_word_model_against_a_plain_one(spark, docs, rows, nothing):
+    held = [*rows, (900, "the wheat unseen words field"), (901, None)]
+    expected = plain.word_scores([t for _, t in rows], held)
+    scored = spark.createDataFrame(held, "doc_id long, text string")
+    for d, r in by_id(kneser_ney.score(scored, kneser_ney.learn(docs))).items():
+        assert tuple(r)[1:] == pytest.approx(expected[d]), d
+    without_training = by_id(kneser_ney.score(scored, kneser_ney.learn(nothing)))
+    assert all(r["base_score"] == 0 for r in without_training.values())
