@@ -1,6 +1,7 @@
 """Plain Python versions of what the text jobs return, for comparison on small rows."""
 
 import hashlib
+import heapq
 import math
 import re
 import string
@@ -102,3 +103,61 @@ def word_scores(training, rows):
         base = sum(math.log10((singles[w] + 0.1) / (total + 0.1 * (size + 1))) for w in own)
         out[d] = (len(own), sum(w in singles for w in own), base, sum(map(log_probability, [None, *own], own)))
     return out
+
+
+def spellings(texts, ratio=10):
+    """``{word: (form, root, n, n_near, form_n)}`` by trying every edit of one letter."""
+    letters = "[A-Za-zÀ-ÿ]"
+    counts = Counter(w.translate(LOWER) for t in texts for w in re.findall(letters + "+", t or ""))
+    counts = {w: n for w, n in counts.items() if len(w) >= 7 and n >= 2}
+    alphabet = {c for w in counts for c in w}
+
+    def near(word):
+        cut = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+        edits = {a + b[1:] for a, b in cut if b} | {a + c + b for a, b in cut for c in alphabet} | {a + c + b[1:] for a, b in cut if b for c in alphabet}
+        return (edits - {word}) & counts.keys()
+
+    best = {w: min(near(w), key=lambda x: (-counts[x], x), default=None) for w in counts}
+    form = {w: b if b and counts[b] >= ratio * counts[w] else None for w, b in best.items()}
+
+    def root(word):
+        return root(form[word]) if form[word] else word
+
+    return {w: (form[w], root(w), n, len(near(w)), counts.get(form[w])) for w, n in counts.items()}
+
+
+def repaired(rows):
+    """gaps, blank, duplicate, truncated, illegal, cost, audit and digest of one conversation's (turn, role, text) rows.
+
+    All edits are tried by shortest path, from the smallest cost and audit on.
+    """
+    rows = sorted(((t, r or " ", x or (" " if x is None else "")) for t, r, x in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2]))
+    faults, seen = [], set()
+    for _, role, text in rows:
+        bare = text.strip(BLANKS)
+        faults.append("blank" if not bare else "duplicate" if (role, text) in seen else "" if bare[-1] in ".!?" else "truncated")
+        seen.add((role, text))
+    numbers = [t for t, *_ in rows if t is not None]
+    gaps = max(numbers) - min(numbers) + 1 - len(set(numbers)) if numbers else 0
+    said = [(role + "?")[0] if role[:1] in "sua" else "?" for _, role, _ in rows]
+    heap, done = [(0, "", 0, "", ())], set()
+    while True:
+        cost, audit, at, speakers, out = heapq.heappop(heap)
+        legal = re.fullmatch("(s?(ua)*u?)?", speakers)
+        if not legal or (at, speakers[-1:]) in done:
+            continue
+        if at == len(rows) and re.fullmatch("(s?(ua)+)?", speakers):
+            break
+        done.add((at, speakers[-1:]))
+        for role in ("user", "assistant"):
+            heapq.heappush(heap, (cost + 2, audit + "I", at, speakers + role[0], (*out, role + ":")))
+        if at < len(rows):
+            _, role, text = rows[at]
+            heapq.heappush(heap, (cost + 3, audit + "D", at + 1, speakers, out))
+            if faults[at] in ("", "truncated"):
+                extra = bool(faults[at])
+                heapq.heappush(heap, (cost + extra, audit + "K", at + 1, speakers + role[0], (*out, f"{role}:{text}")))
+                for new in ("user", "assistant"):
+                    heapq.heappush(heap, (cost + 2 + extra, audit + "R", at + 1, speakers + new[0], (*out, f"{new}:{text}")))
+    return (gaps, *(faults.count(f) for f in ("blank", "duplicate", "truncated")),
+            sum(a + b not in ("su", "ua", "au") for a, b in zip(said, said[1:])), cost, audit, hashlib.sha256("\n".join(out).encode()).hexdigest())
