@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldscope.llm import decontamination, jaccard_join, kneser_ney, language_id, license_scan, line_dedup, packing, personal_data, quality_rules, token_counts
+from fieldscope.llm import decontamination, jaccard_join, kneser_ney, language_id, license_scan, line_dedup, packing, personal_data, quality_classifier, quality_rules, token_counts
 from fieldscope.llm.tokens import tokenizer_file
+from fieldscope.session import stage_table
 from fieldscope.sources.tables import read_table
 
 
@@ -95,3 +96,12 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     kinds = F.transform(exact, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is a good one, learned from two of three folds of the labelled documents."""
+    stats = stage_table(quality_classifier.document_statistics(read_table(spark, root, "documents")), "statistics")
+    held_out = fold_of(F.col("doc_id"), 3) == 1
+    labels = read_table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    scored = quality_classifier.score_quality(stats, quality_classifier.learn_quality(stats.where(~held_out), labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
