@@ -40,7 +40,7 @@ def test_without_labels_or_texts(spark):
 def test_normal_equations_equal_direct_sums(spark):
     draw = np.random.default_rng(2)
     table, label, fold = draw.normal(size=(300, qc.STATISTICS)).astype(np.float32), draw.integers(0, 2, 300).astype(float), draw.integers(0, qc.FOLDS, 300)
-    rows = spark.createDataFrame([(x.tolist(), y, int(f)) for x, y, f in zip(table, label, fold)], "stats array<float>, label double, fold int").repartition(4)
+    rows = spark.createDataFrame([(x.tolist(), float(y), int(f)) for x, y, f in zip(table, label, fold)], "stats array<float>, label double, fold int").repartition(4)
     features = qc.KernelFeatures(table.mean(axis=0), table.std(axis=0))
     full = np.column_stack([features(table.astype(float)), label])
     sums = qc.normal_equations(rows, features)
