@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fieldscope.functions.boxes import iou, overlaps
 from fieldscope.functions.numeric import round_half_up, safe_ratio
+from fieldscope.operators.ranking import running_totals
 from fieldscope.session import stage_table
 
 DEFAULT_CELL = 128.0
@@ -238,9 +239,8 @@ def average_precision(truth: DataFrame, detections: DataFrame, models: Sequence[
     ``det_idx``) each take the unmatched truth box of highest IoU at or above
     the threshold (ties by ``box_idx``). The greedy walk is a fold over the
     image's sorted detections. Pooled over images, precision and recall are
-    taken after each detection in the order confidence, image key, det_idx;
-    running counts are first summed per distinct confidence value, so only
-    detections sharing one value are ranked together. Interpolated precision
+    taken after each detection in the order confidence, image key, det_idx,
+    from running totals that add up range by range. Interpolated precision
     at recall r is the best precision at recall ≥ r, and AP averages it over
     ``recall_points`` evenly spaced recall levels.
     """
@@ -254,48 +254,39 @@ def average_precision(truth: DataFrame, detections: DataFrame, models: Sequence[
                 F.lit(0.0).alias("iou"), F.lit(0).alias("neg_box"), F.lit(0).alias("box_idx"))), lambda c: F.lit(False)))))
     per_image = dets.groupBy("model", "image_key").agg(F.sort_array(F.collect_list(F.struct(
         (-F.col("conf")).alias("neg_conf"), "det_idx", "conf", "cands"))).alias("dets"))
-    per_image = per_image.withColumn("t", F.explode(F.array(*[F.lit(float(t)) for t in iou_thresholds])))
-
     empty_ints = F.filter(F.array(F.lit(0)), lambda x: F.lit(False))
     init = F.struct(empty_ints.alias("truth"), empty_ints.alias("dets"))
 
-    def step(acc, d):
-        free = F.filter(d["cands"], lambda c: (c["iou"] >= F.col("t")) & ~F.array_contains(acc["truth"], c["box_idx"]))
-        hit = F.size(free) > 0
-        return F.struct(
-            F.when(hit, F.concat(acc["truth"], F.array(F.array_max(free)["box_idx"]))).otherwise(acc["truth"]).alias("truth"),
-            F.when(hit, F.concat(acc["dets"], F.array(d["det_idx"]))).otherwise(acc["dets"]).alias("dets"))
-
-    # Only detections with some candidate at or above the threshold can
-    # match, so the sequential walk skips all others; they are false.
-    contenders = F.filter("dets", lambda d: F.exists(d["cands"], lambda c: c["iou"] >= F.col("t")))
-    folded = per_image.select("model", "image_key", "t", "dets",
-                              F.aggregate(contenders, init, step)["dets"].alias("_hits"))
-    outcome = F.transform("dets", lambda d: F.struct(d["det_idx"].alias("det_idx"), d["conf"].alias("conf"),
-                                                     F.array_contains(F.col("_hits"), d["det_idx"]).alias("tp")))
-    results = folded.select("model", "image_key", "t", F.inline(outcome))
+    def matched(t):
+        """The detections of an image that find a truth box of their own at IoU ``t``."""
+        def step(acc, d):
+            free = F.filter(d["cands"], lambda c: (c["iou"] >= t) & ~F.array_contains(acc["truth"], c["box_idx"]))
+            hit = F.size(free) > 0
+            return F.struct(
+                F.when(hit, F.concat(acc["truth"], F.array(F.array_max(free)["box_idx"]))).otherwise(acc["truth"]).alias("truth"),
+                F.when(hit, F.concat(acc["dets"], F.array(d["det_idx"]))).otherwise(acc["dets"]).alias("dets"))
+
+        # Only detections with some candidate at or above the threshold can
+        # match, so the sequential walk skips all others; they are false.
+        return F.aggregate(F.filter("dets", lambda d: F.exists(d["cands"], lambda c: c["iou"] >= t)), init, step)["dets"]
+
+    folded = per_image.select("model", "image_key", "dets", F.transform(F.array(*[F.lit(float(t)) for t in iou_thresholds]), matched).alias("_hits"))
+    outcome = F.transform("dets", lambda d: F.struct(d["neg_conf"].alias("neg_conf"), d["det_idx"].alias("det_idx"), F.transform(
+        F.col("_hits"), lambda hits: F.array_contains(hits, d["det_idx"]).cast("int")).alias("tp")))
+    results = folded.select("model", "image_key", F.inline(outcome))
+
+    # One ranking serves all thresholds. Precision can only be highest at a match.
+    ks = range(len(iou_thresholds))
+    ranked = running_totals(results, ["model"], [F.col("neg_conf"), F.col("image_key"), F.col("det_idx")],
+                            {"rank": F.lit(1), **{f"tp{k}": F.col("tp")[k] for k in ks}})
+    at_match = F.array(*[F.struct(F.lit(float(t)).alias("t"), F.col("tp")[k].alias("hit"), F.col(f"tp{k}").alias("found"))
+                         for k, t in enumerate(iou_thresholds)])
+    points = ranked.select("model", "rank", F.inline(F.filter(at_match, lambda x: x["hit"] == 1)))
 
-    n_truth = truth.count()
-    by_conf = (results.groupBy("model", "t", "conf")
-               .agg(F.count_if("tp").alias("g_tp"), F.count_if(~F.col("tp")).alias("g_fp")))
-    w_conf = Window.partitionBy("model", "t").orderBy(F.col("conf").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    by_conf = by_conf.select("model", "t", "conf",
-                             F.coalesce(F.sum("g_tp").over(w_conf), F.lit(0)).alias("tp_before"),
-                             F.coalesce(F.sum("g_fp").over(w_conf), F.lit(0)).alias("fp_before"))
-    w_tie = Window.partitionBy("model", "t", "conf").orderBy("image_key", "det_idx").rowsBetween(
-        Window.unboundedPreceding, 0)
-    points = (results.join(by_conf, ["model", "t", "conf"])
-              .select("model", "t",
-                      (F.col("tp_before") + F.sum(F.col("tp").cast("int")).over(w_tie)).alias("cum_tp"),
-                      (F.col("fp_before") + F.sum((~F.col("tp")).cast("int")).over(w_tie)).alias("cum_fp")))
     levels = recall_points - 1
-    if n_truth > 0:
-        reach = F.floor(F.col("cum_tp") * F.lit(levels) / F.lit(n_truth)).cast("int")
-    else:
-        reach = F.lit(-1)
-    best_at = (points.select("model", "t", reach.alias("k"),
-                             (F.col("cum_tp") / (F.col("cum_tp") + F.col("cum_fp"))).alias("precision"))
+    n_truth = truth.count()
+    best_at = (points.select("model", "t", F.floor(F.col("found") * F.lit(levels) / F.lit(max(n_truth, 1))).cast("int").alias("k"),
+                             (F.col("found") / F.col("rank")).alias("precision"))
                .groupBy("model", "t", "k").agg(F.max("precision").alias("p")))
     grid = spark.createDataFrame([(m, float(t), k) for m in models for t in iou_thresholds
                                   for k in range(recall_points)], "model string, t double, k int")

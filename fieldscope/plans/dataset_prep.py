@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldscope.operators import datasets, ingest
+from fieldscope.functions.boxes import yolo_label_line
+from fieldscope.functions.keys import strip_suffix
+from fieldscope.operators import datasets, imaging, ingest
 from fieldscope.session import stage_table
+from fieldscope.sinks.files import write_files
 from fieldscope.sinks.tables import write_table
 from fieldscope.sinks.yolo import write_yolo_dataset
 from fieldscope.sources.tables import Tables
@@ -159,3 +162,25 @@ def detection_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def label_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Unparseable non-blank label lines with path, line number, text and reason."""
     return ingest.label_quarantine(Tables(spark, root).label_files)
+
+
+def augment_pictures(label_files: DataFrame, pictures: str, out: str) -> DataFrame:
+    """Write a flipped and brightened copy of the labelled pictures with labels that fit it.
+
+    The picture of ``<key>.txt`` is ``pictures/<key>.png``; ``out`` gets
+    ``images/<key>.png`` and ``labels/<key>.txt``, both also for pictures without boxes, all at
+    once. Returns the moved boxes with the grey level under each (see
+    :func:`fieldscope.operators.imaging.augmented_boxes`).
+    """
+    keys = label_files.select(strip_suffix("path", ".txt").alias("image_key"))
+    located = F.concat(F.lit(pictures.rstrip("/") + "/"), "image_key", F.lit(".png")).alias("picture")
+    boxes = stage_table(imaging.augmented_boxes(ingest.ingest_labels(label_files).select("*", located)), "augmented-boxes")
+    xc, yc, w, h = (F.col("x1") + F.col("x2")) / 2, (F.col("y1") + F.col("y2")) / 2, F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    line = yolo_label_line(*(v / 1024 for v in (xc, yc, w, h)))
+    lines = boxes.groupBy("image_key").agg(F.array_sort(F.collect_list(F.struct("box_idx", line.alias("line")))).alias("lines"))
+    text = F.array_join(F.transform("lines", lambda x: F.concat(x["line"], F.lit("\n"))), "")
+    labels = keys.join(lines, "image_key", "left").select(F.concat(F.lit("labels/"), "image_key", F.lit(".txt")).alias("path"),
+                                                          F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("content"))
+    copies = imaging.augmented_files(keys.select("image_key", located)).where("content is not null")
+    write_files(copies.unionByName(labels), out)
+    return boxes

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from fieldscope.operators import forensics, ingest, stats
 from fieldscope.plans.evaluation import EvaluationSet, group_quartiles_conf_fp
-from fieldscope.sinks.error_maps import write_error_maps
+from fieldscope.session import new_work_dir
+from fieldscope.sinks.error_maps import read_error_maps, write_error_maps
+from fieldscope.sinks.gallery import read_gallery, write_gallery
+from fieldscope.sinks.tables import write_table
 
 
 def _errors(es: EvaluationSet) -> DataFrame:
@@ -104,3 +107,16 @@ def density_1d(spark: SparkSession, root: str) -> DataFrame:
     """Kernel density of per-image mean confidence (zeros excluded) per model, 200 grid points."""
     ev = EvaluationSet(spark, root, materialize=True).image_eval().where(F.col("avg_conf") > 0)
     return stats.density_1d(ev, ["model"], "avg_conf", grid=200, cut=3.0)
+
+
+def write_error_gallery(spark: SparkSession, maps: str, pictures: str, out: str) -> DataFrame:
+    """Cut the errors of stored maps out of their pictures below ``pictures`` and read the stored crops back.
+
+    Crops go to ``out/crops``, the pictures that could not be read, with the
+    number of errors they lack a crop for, to the table ``out/skipped``.
+    """
+    errors = forensics.read_error_entries(read_error_maps(spark, maps))
+    named = errors.select(*forensics.ERROR_KEY, "conf", "error_type", F.concat_ws("/", F.lit(pictures.rstrip("/")), "image_path").alias("picture"))
+    skipped = write_gallery(forensics.crop_windows(errors).join(named, forensics.ERROR_KEY), f"{out}/crops")
+    write_table(skipped, f"{out}/skipped")
+    return read_gallery(spark, f"{out}/crops")

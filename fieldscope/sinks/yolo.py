@@ -1,44 +1,12 @@
-"""YOLO dataset layout: ``images/<split>/``, ``labels/<split>/`` and a descriptor.
-
-Files are written from the executors, one label file per image. Each file
-is written to a temporary name and renamed into place, and a file that
-already holds the intended bytes is left alone, so a rerun after a stop
-finishes the missing files without partial or repeated ones. The target
-must be a filesystem every executor can reach.
-"""
+"""YOLO dataset layout: ``images/<split>/``, ``labels/<split>/`` and a descriptor."""
 
 from __future__ import annotations
 
-import os
-import shutil
-import uuid
-
-from pyspark.sql import DataFrame
-
-SPLITS = ("train", "val", "test")
-
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def _write_atomic(path: str, data: bytes) -> bool:
-    if os.path.exists(path):
-        with open(path, "rb") as fh:
-            if fh.read() == data:
-                return False
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = f"{path}.{uuid.uuid4().hex}.part"
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, path)
-    return True
-
-
-def _copy_atomic(src: str, dst: str) -> bool:
-    if os.path.exists(dst) and os.path.getsize(dst) == os.path.getsize(src):
-        return False
-    os.makedirs(os.path.dirname(dst), exist_ok=True)
-    tmp = f"{dst}.{uuid.uuid4().hex}.part"
-    shutil.copyfile(src, tmp)
-    os.replace(tmp, dst)
-    return True
+from fieldscope.sinks.files import write_files
+from fieldscope.sources.folders import list_files
 
 
 def descriptor_text(root: str, names: tuple[str, ...] = ("wheat_head",)) -> str:
@@ -49,21 +17,35 @@ def descriptor_text(root: str, names: tuple[str, ...] = ("wheat_head",)) -> str:
     return "\n".join(lines) + "\n"
 
 
-def write_yolo_dataset(labels: DataFrame, out: str, image_root: str | None = None) -> None:
-    """Write label files (and copy image files when ``image_root`` is given).
+def first_of_each_name(rows: DataFrame, name: str, order: Column) -> tuple[DataFrame, DataFrame]:
+    """The first row of each ``name`` by ``order``, a unique key, and all others."""
+    first = rows.groupBy(F.col(name).alias("_name")).agg(F.min(order).alias("_first"))
+    marked = rows.join(first, F.col(name) == F.col("_name")).withColumn("_kept", order == F.col("_first"))
+    return tuple(marked.where(kept).select(rows.columns) for kept in ("_kept", "not _kept"))
 
-    ``labels`` has ``label_path``, ``image_path``, ``content`` and the
-    manifest ``path`` of the source image (relative to ``image_root``).
-    """
-    cols = ["label_path", "content", "image_path"] + (["path"] if image_root else [])
 
-    def write_partition(rows):
-        for r in rows:
-            _write_atomic(os.path.join(out, r["label_path"]), (r["content"] or "").encode("utf-8"))
-            if image_root:
-                src = os.path.join(image_root, r["path"])
-                if os.path.exists(src):
-                    _copy_atomic(src, os.path.join(out, r["image_path"]))
+def write_yolo_dataset(labels: DataFrame, out: str, image_root: str | None = None) -> DataFrame:
+    """Write label files, the descriptor and, from ``image_root``, the pictures, all at once.
 
-    labels.select(*cols).foreachPartition(write_partition)
-    _write_atomic(os.path.join(out, "data.yaml"), descriptor_text(out).encode("utf-8"))
+    ``labels`` has ``source``, ``coco_image_id``, ``label_path``, ``image_path``,
+    ``content`` and the manifest ``path`` of the picture (relative to ``image_root``).
+    Returns what was left out: ``source``, ``coco_image_id``, ``path`` and
+    ``problem``. Where images of several sources share a name, the first
+    source's labels and picture are written (``name taken``); labels whose picture is not
+    found are written without it (``picture missing``).
+    """
+    written, taken = first_of_each_name(labels, "label_path", F.struct("source", "coco_image_id"))
+    key = ["source", "coco_image_id"]
+    left_out = taken.select(*key, F.col("label_path").alias("path"), F.lit("name taken").alias("problem"))
+    files = written.select(F.col("label_path").alias("path"), F.encode(F.coalesce("content", F.lit("")), "UTF-8").alias("content"),
+                           F.lit(None).cast("string").alias("origin"))
+    if image_root:
+        found = list_files(labels.sparkSession, image_root).select("path", F.col("location").alias("origin"))
+        pictures, second = first_of_each_name(written.select(*key, "path", "image_path"), "image_path", F.struct(*key))
+        placed = pictures.join(found, "path", "left")
+        files = files.union(placed.where("origin is not null").select("image_path", F.lit(None).cast("binary"), "origin"))
+        left_out = (left_out.union(second.select(*key, "image_path", F.lit("name taken")))
+                    .union(placed.where("origin is null").select(*key, "path", F.lit("picture missing"))))
+    descriptor = labels.sparkSession.range(1).select(F.lit("data.yaml"), F.encode(F.lit(descriptor_text(out)), "UTF-8"), F.lit(None).cast("string"))
+    write_files(files.union(descriptor), out)
+    return left_out
