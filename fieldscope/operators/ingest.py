@@ -99,7 +99,7 @@ def _label_line_array(label_files: DataFrame) -> DataFrame:
               .select("path", pieces.alias("_pieces"))
               .withColumn("_text", F.transform("_pieces", lambda p: F.regexp_replace(p, "\r$", "")))
               .withColumn("_tokens", F.transform("_text", lambda t: F.split(
-                  F.regexp_replace(t, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+", -1))))
+                  F.trim(t, F.lit(" \t")), r"[ \t]+", -1))))
 
     def classify(tokens, i):
         text = F.col("_text")[i]

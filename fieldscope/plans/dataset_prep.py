@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fieldscope.functions.boxes import yolo_label_line
 from fieldscope.functions.keys import strip_suffix
 from fieldscope.operators import datasets, imaging, ingest
-from fieldscope.session import stage_table
+from fieldscope.session import new_work_dir, stage_table
 from fieldscope.sinks.files import write_files
-from fieldscope.sinks.tables import write_table
+from fieldscope.sinks.tables import write_csv, write_table
 from fieldscope.sinks.yolo import write_yolo_dataset
+from fieldscope.sources.files import read_coco, read_manifest
 from fieldscope.sources.tables import Tables
 
 
@@ -25,16 +26,17 @@ def build_manifest(spark: SparkSession, root: str) -> DataFrame:
     return datasets.build_manifest(Tables(spark, root).coco_docs)
 
 
-def run_build_manifest(spark: SparkSession, root: str, out: str, report: str) -> DataFrame:
-    """Store the audit of every document at ``report`` and the manifest at ``out``.
+def run_build_manifest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the manifest at ``out/manifest`` and the audit of every document at ``out/sources``.
 
-    Documents whose status is not ``ok`` are listed in the report and left
-    out of the manifest.
+    Documents whose status is not ``ok`` are left out of the manifest. Without
+    ``out``, here and in the jobs below, a new folder in the shared folder is used.
     """
+    out = out or new_work_dir(spark, "build-manifest")
     docs = Tables(spark, root).coco_docs
-    write_table(datasets.coco_source_audit(docs), report)
-    write_table(datasets.build_manifest(docs), out)
-    return spark.read.parquet(out)
+    write_table(datasets.coco_source_audit(docs), f"{out}/sources")
+    write_table(datasets.build_manifest(docs), f"{out}/manifest")
+    return spark.read.parquet(f"{out}/manifest")
 
 
 def parse_manifest_boxes(spark: SparkSession, root: str) -> DataFrame:
@@ -75,12 +77,16 @@ def export_yolo_labels(spark: SparkSession, root: str) -> DataFrame:
     return datasets.yolo_labels(final, boxes)
 
 
-def run_export_yolo(spark: SparkSession, root: str, out: str, image_root: str | None = None) -> DataFrame:
-    """Write the YOLO dataset under ``out``; safe to rerun after a stop."""
+def run_export_yolo(spark: SparkSession, root: str, out: str | None = None, image_root: str | None = None) -> DataFrame:
+    """Write the YOLO dataset to ``out/dataset`` and what it lacks to the table ``out/left_out``; safe to rerun after a stop.
+
+    Pictures are copied from ``image_root``, where the manifest's paths lead to them.
+    """
+    out = out or new_work_dir(spark, "yolo")
     m, _, final = _splits(spark, root)
-    labels = datasets.yolo_labels(final, datasets.parse_boxes(m))
-    labels = labels.join(m.select("source", "coco_image_id", "path"), ["source", "coco_image_id"])
-    write_yolo_dataset(labels, out, image_root)
+    labels = stage_table(datasets.yolo_labels(final, datasets.parse_boxes(m)), "labels")
+    placed = labels.join(m.select("source", "coco_image_id", "path"), ["source", "coco_image_id"])
+    write_table(write_yolo_dataset(placed, f"{out}/dataset", image_root), f"{out}/left_out")
     return labels
 
 
@@ -116,12 +122,13 @@ def ingest_labels(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_labels(Tables(spark, root).label_files)
 
 
-def run_ingest_labels(spark: SparkSession, root: str, out: str, quarantine: str) -> DataFrame:
-    """Store truth boxes at ``out`` and unparseable lines at ``quarantine``."""
-    t = Tables(spark, root)
-    write_table(ingest.label_quarantine(t.label_files), quarantine)
-    write_table(ingest.ingest_labels(t.label_files), out)
-    return spark.read.parquet(out)
+def run_ingest_labels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store truth boxes at ``out/truth`` and unparseable lines at ``out/quarantine``."""
+    out = out or new_work_dir(spark, "ingest-labels")
+    label_files = Tables(spark, root).label_files
+    write_table(ingest.label_quarantine(label_files), f"{out}/quarantine")
+    write_table(ingest.ingest_labels(label_files), f"{out}/truth")
+    return spark.read.parquet(f"{out}/truth")
 
 
 def label_line_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -134,24 +141,17 @@ def ingest_detections(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_detections(Tables(spark, root).detections)
 
 
-def run_ingest_detections(spark: SparkSession, root: str, out: str, quarantine: str) -> DataFrame:
-    """Store valid detections partitioned by model at ``out``, refused rows at ``quarantine``.
+def run_ingest_detections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store valid detections partitioned by model at ``out/detections``, refused rows at ``out/quarantine``.
 
     Only the model partitions present in the input are replaced, so a rerun
     or a resumed run over the same input leaves the same table.
     """
-    det = Tables(spark, root).detections
-    write_table(ingest.detection_quarantine(det), quarantine)
-    write_table(ingest.ingest_detections(det), out, partition_by=("model",))
-    return spark.read.parquet(out).select(*ingest.DETECTION_COLUMNS)
-
-
-def manifest_with_split(spark: SparkSession, root: str) -> DataFrame:
-    """Manifest rows with their final split."""
-    m, _, final = _splits(spark, root)
-    return m.join(final.select("source", "coco_image_id", "split"), ["source", "coco_image_id"])
-
-
+    out = out or new_work_dir(spark, "ingest-detections")
+    detections = Tables(spark, root).detections
+    write_table(ingest.detection_quarantine(detections), f"{out}/quarantine")
+    write_table(ingest.ingest_detections(detections), f"{out}/detections", partition_by=("model",))
+    return spark.read.parquet(f"{out}/detections").select(*ingest.DETECTION_COLUMNS)
 
 
 def detection_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -184,3 +184,34 @@ def augment_pictures(label_files: DataFrame, pictures: str, out: str) -> DataFra
     copies = imaging.augmented_files(keys.select("image_key", located)).where("content is not null")
     write_files(copies.unionByName(labels), out)
     return boxes
+
+
+def prepare_dataset_files(spark: SparkSession, documents: str, out: str) -> DataFrame:
+    """From a folder of COCO documents to manifest and split files: all rows of the split files, with their ``split``.
+
+    ``out`` gets ``manifest``, ``train`` and ``test`` as CSV files and
+    ``sources``, a table with the audit of every document; those that are not
+    usable are in no other output.
+    """
+    docs = read_coco(spark, documents)
+    write_table(datasets.coco_source_audit(docs), f"{out}/sources")
+    manifest = stage_table(datasets.build_manifest(docs), "manifest")
+    write_csv(manifest, f"{out}/manifest")
+    split = stage_table(datasets.stratified_split(manifest), "split")
+    for part in ("train", "test"):
+        write_csv(split.where(F.col("split") == part), f"{out}/{part}", datasets.MANIFEST_COLUMNS)
+    train, test = (read_manifest(spark, f"{out}/{part}").withColumn("split", F.lit(part)) for part in ("train", "test"))
+    return train.unionByName(test)
+
+
+def attach_split(spark: SparkSession, root: str) -> DataFrame:
+    """Every annotated box with its image's split and the source folder its picture is taken from.
+
+    Pictures are stored by ``image_id``; where several sources have images of one
+    ``image_id``, the first source's picture is the one that stays.
+    """
+    m, _, final = _splits(spark, root)
+    boxes = datasets.parse_boxes(m).select("source", "coco_image_id", "image_id", "box_idx", "x", "y", "w", "h")
+    first = m.where("image_id is not null").groupBy("image_id").agg(F.min("source").alias("image_source"))
+    return (boxes.join(final.select("source", "coco_image_id", "split"), ["source", "coco_image_id"])
+            .join(first, "image_id", "left").select(*boxes.columns, "split", F.coalesce("image_source", "source").alias("image_source")))

@@ -8,16 +8,27 @@ each model on that set. Flow: truth × detections → IoU pairs → best matches
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldscope.functions.keys import image_key
+from fieldscope.functions.pictures import open_picture
 from fieldscope.operators import ingest, scoring
+from fieldscope.operators.forensics import error_box_maps, read_error_entries
+from fieldscope.operators.imaging import Detector, PictureReader, detect_files
 from fieldscope.operators.matching import Evaluation, average_precision as _average_precision
 from fieldscope.operators.matching import iou_pairs as _iou_pairs
+from fieldscope.operators.matching import models_column
 from fieldscope.operators.matching import threshold_sweep as _threshold_sweep
 from fieldscope.operators.stats import group_quartiles as _group_quartiles
-from fieldscope.session import shared_dir
+from fieldscope.operators.suppression import nms
+from fieldscope.session import new_work_dir, shared_dir, stage_table
+from fieldscope.sinks.error_maps import read_error_maps, write_error_maps
 from fieldscope.sinks.tables import write_table
+from fieldscope.sources.files import read_results
+from fieldscope.sources.folders import list_files, read_text_files
 from fieldscope.sources.tables import Tables
 
 BASELINE_MODEL = "base_s640_e50"
@@ -79,17 +90,23 @@ def evaluate_images(spark: SparkSession, root: str) -> DataFrame:
     return EvaluationSet(spark, root).image_eval()
 
 
-def run_evaluate_images(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Store per-image results under ``out/image_eval`` and the error maps under ``out/error_maps``."""
-    from fieldscope.operators.forensics import error_box_maps
-    from fieldscope.sinks.error_maps import write_error_maps
+def write_error_boxes(es: EvaluationSet, path: str, miss_below: float = 0.5, kinds: tuple[str, ...] = ("FN", "FP")) -> None:
+    """Store the errors of an evaluation as maps keyed by image path."""
+    maps = error_box_maps(es.misses(miss_below), es.false_positives(), ingest.preferred_image_file(es.image_files))
+    write_error_maps(maps.where(F.col("kind").isin(*kinds)), path)
 
-    es = EvaluationSet(spark, root)
-    write_table(es.image_eval(), f"{out}/image_eval", partition_by=("model",))
-    maps = error_box_maps(es.misses(0.5), es.false_positives(),
-                          ingest.preferred_image_file(es.image_files))
-    write_error_maps(maps, f"{out}/error_maps")
-    return spark.read.parquet(f"{out}/image_eval")
+
+def run_evaluate_images(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store per-image results under ``out/image_eval`` and the error maps under ``out/error_maps``.
+
+    Without ``out``, here and in the jobs below, a new folder in the shared folder is used.
+    """
+    out = out or new_work_dir(spark, "evaluate-images")
+    es = EvaluationSet(spark, root, materialize=True)
+    results = es.image_eval()
+    write_table(results, f"{out}/image_eval", partition_by=("model",))
+    write_error_boxes(es, f"{out}/error_maps")
+    return spark.read.parquet(f"{out}/image_eval").select(results.columns)
 
 
 def false_negatives(spark: SparkSession, root: str, t: float = 0.5) -> DataFrame:
@@ -102,6 +119,13 @@ def classify_false_positives(spark: SparkSession, root: str) -> DataFrame:
     return EvaluationSet(spark, root).false_positives()
 
 
+def run_classify_false_positives(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the false detections as maps keyed by image path under ``out/error_maps``, and return them."""
+    es = EvaluationSet(spark, root, materialize=True)
+    write_error_boxes(es, f"{out or new_work_dir(spark, 'false-positives')}/error_maps", kinds=("FP",))
+    return es.false_positives()
+
+
 def evaluation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Micro precision, recall and F1 per model."""
     return scoring.evaluation_summary(EvaluationSet(spark, root).image_eval())
@@ -153,7 +177,18 @@ def average_precision(spark: SparkSession, root: str) -> DataFrame:
 
 def miss_summary(spark: SparkSession, root: str, t: float = 0.1) -> DataFrame:
     """Total misses (best IoU below 0.1) per model, with rates, affected and skipped images."""
-    es = EvaluationSet(spark, root)
+    return _miss_summary(EvaluationSet(spark, root), t)
+
+
+def run_miss_summary(spark: SparkSession, root: str, out: str | None = None, t: float = 0.1) -> DataFrame:
+    """Store the total misses as maps keyed by image path under ``out/error_maps``, and return their summary."""
+    es = EvaluationSet(spark, root, materialize=True)
+    write_error_boxes(es, f"{out or new_work_dir(spark, 'misses')}/error_maps", miss_below=t, kinds=("FN",))
+    return _miss_summary(es, t)
+
+
+def _miss_summary(es: EvaluationSet, t: float) -> DataFrame:
+    spark = es.labels.sparkSession
     misses = es.misses(t)
     n_truth = es.labels.count()
     label_keys = es.tables.label_files.select(ingest.strip_suffix("path", ".txt").alias("image_key"))
@@ -195,7 +230,6 @@ def image_universe(spark: SparkSession, root: str) -> DataFrame:
     """Every image key known to label files, misses (IoU 0.1) or false positives, per model."""
     es = EvaluationSet(spark, root)
     label_keys = es.tables.label_files.select(ingest.strip_suffix("path", ".txt").alias("image_key")).distinct()
-    from fieldscope.operators.matching import models_column
     labels = label_keys.withColumn("model", F.explode(models_column(es.models))).withColumn("src", F.lit("l"))
     fn = es.misses(0.1).select("model", "image_key").withColumn("src", F.lit("n"))
     fp = es.false_positives().select("model", "image_key").withColumn("src", F.lit("p"))
@@ -245,3 +279,83 @@ def annotation_review(spark: SparkSession, root: str, model: str = CANDIDATE_MOD
                 .select(F.lit("doubtful_label").alias("kind"), "image_key", "idx", *corners,
                         F.lit(None).cast("double").alias("conf")))
     return missing.union(doubtful)
+
+
+def compare_stored_results(spark: SparkSession, error_maps: str, results: str, label_files: DataFrame) -> DataFrame:
+    """Compare a baseline known by its error maps with a candidate known by its results per image.
+
+    ``error_maps`` holds the misses and false positives of one model; its images are
+    rebuilt from them and the label files (see :func:`fieldscope.operators.scoring.reconstruct_eval`).
+    ``results`` are CSV files as :func:`fieldscope.sources.files.read_results` reads them.
+    """
+    errors = read_error_entries(read_error_maps(spark, error_maps)).withColumn("model", F.lit("baseline"))
+    audit = ingest.label_line_audit(label_files).select(ingest.strip_suffix("path", ".txt").alias("image_key"), "n_lines", "n_blank")
+    baseline = scoring.reconstruct_eval(["baseline"], audit, audit.select("image_key"), errors.where("kind = 'FN'"), errors.where("kind = 'FP'"))
+    candidate = read_results(spark, results, "images").toDF("image_key", "n_truth", "tp", "fp", "fn", "avg_conf")
+    return scoring.compare_results(baseline, candidate)
+
+
+def confidence_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and confidence band of a tenth, the share of detections that are real heads, and how far confidence is from it.
+
+    Images without a label file cannot be judged and are left out.
+    """
+    es = EvaluationSet(spark, root)
+    judged = es.tables.label_files.select(ingest.strip_suffix("path", ".txt").alias("image_key"))
+    found = es.eval_detections.join(judged, "image_key", "left_semi")
+    best = Evaluation(es.truth, found, es.keys, es.models).detection_matches()
+    # Confidence carries four decimals; as such, band limits fall on exact values.
+    band = F.least(F.floor(F.col("conf").cast("decimal(18,4)") * 10), F.lit(9)).cast("int")
+    bands = best.groupBy("model", band.alias("band")).agg(F.count("*").alias("n"), F.count_if(F.col("best_iou") >= 0.5).alias("n_real"),
+                                                          F.avg("conf").alias("mean_conf"))
+    return bands.withColumn("share_real", F.col("n_real") / F.col("n")).withColumn("gap", F.col("mean_conf") - F.col("share_real"))
+
+
+def count_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, how far the heads counted as on field uploads lie from the labelled ones.
+
+    ``bias_pct`` is also the relative error that reaches the yield; ``n_ghosts`` are
+    counted heads that touch no labelled one.
+    """
+    es = EvaluationSet(spark, root)
+    judged = es.keys.join(es.tables.label_files.select(ingest.strip_suffix("path", ".txt").alias("image_key")), "image_key", "left_semi").distinct()
+    kept = nms(es.all_detections, iou_threshold=0.5, conf_min=0.45).withColumn("image_key", image_key("image_path")).join(judged, "image_key", "left_semi")
+    # Several files of one key each have heads, numbered from 0 again.
+    heads = stage_table(kept.withColumn("det_idx", F.monotonically_increasing_id()), "heads")
+    truth = es.truth.groupBy("image_key").agg(F.count("*").alias("truth"))
+    touched = _iou_pairs(es.truth, heads).where("iou > 0").select("det_idx").distinct().withColumn("touched", F.lit(True))
+    counted = heads.join(touched, "det_idx", "left").groupBy("model", "image_key").agg(F.count("*").alias("heads"), F.count_if(F.col("touched").isNull()).alias("ghosts"))
+    each = (judged.withColumn("model", F.explode(models_column(es.models))).join(truth, "image_key", "left").join(counted, ["model", "image_key"], "left")
+            .na.fill(0, ["truth", "heads", "ghosts"]))
+    off = F.col("heads") - F.col("truth")
+    sums = each.groupBy("model").agg(F.count("*").alias("n_images"), F.sum("truth").alias("total_truth"), F.sum("heads").alias("total_heads"),
+                                     F.avg(F.abs(off)).alias("mae"), F.sqrt(F.avg(off * off)).alias("rmse"), F.sum("ghosts").alias("n_ghosts"))
+    share = 100 / F.when(F.col("total_truth") > 0, F.col("total_truth"))
+    return sums.select("model", "n_images", "total_truth", "total_heads", ((F.col("total_heads") - F.col("total_truth")) * share).alias("bias_pct"),
+                       "mae", "rmse", "n_ghosts", (F.col("n_ghosts") * share).alias("ghost_pct"))
+
+
+def evaluate_picture_folder(spark: SparkSession, pictures: str, labels: str, out: str, model_factory: Callable[[], Detector],
+                            open_picture: PictureReader = open_picture) -> DataFrame:
+    """Score a detector on every picture below the folder ``pictures`` against the label files below ``labels``.
+
+    ``out`` gets the scores per picture (``results``), misses and false positives as error maps
+    (``error_maps``) and the pictures that gave no result, with the reason (``failures``). Pictures of one key,
+    such as ``a.png`` and ``a.jpg``, share a label file and each have a row; without a label file a picture has no heads.
+    """
+    listed = stage_table(list_files(spark, pictures), "pictures")
+    files = ingest.scan_images(listed).select("path").join(listed.select("path", "location"), "path")
+    # Each picture is an image of its own here, named by its path.
+    found = stage_table(detect_files(files, model_factory, open_picture, conf=0.25, iou=None), "detections").withColumnRenamed("path", "image_path")
+    failures = found.where(F.col("status").startswith("failed")).select("image_path", F.col("status").alias("reason"))
+    write_table(failures, f"{out}/failures")
+    images = found.where(~F.col("status").startswith("failed")).select("image_path").distinct().withColumn("key", image_key("image_path"))
+    truth = ingest.ingest_labels(read_text_files(spark, labels)).withColumnRenamed("image_key", "key").join(images, "key").drop("key")
+    boxes = found.where("status = 'ok'").withColumn("model", F.lit("detector"))
+    scored = Evaluation(truth.withColumnRenamed("image_path", "image_key"), boxes.withColumnRenamed("image_path", "image_key"),
+                        images.select(F.col("image_path").alias("image_key")), ["detector"], materialize=True)
+    results = scored.evaluate_images().withColumnRenamed("image_key", "image_path")
+    write_table(results.select("image_path", image_key("image_path").alias("image_key"), "n_truth", "tp", "fp", "fn", "avg_conf"), f"{out}/results")
+    write_error_maps(error_box_maps(scored.false_negatives(), scored.false_positives(), images.select(
+        F.col("image_path").alias("image_key"), "image_path")), f"{out}/error_maps")
+    return spark.read.parquet(f"{out}/results")

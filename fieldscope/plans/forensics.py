@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldscope.operators import forensics, ingest, stats
 from fieldscope.plans.evaluation import EvaluationSet, group_quartiles_conf_fp
-from fieldscope.session import new_work_dir
+from fieldscope.session import new_work_dir, stage_table
 from fieldscope.sinks.error_maps import read_error_maps, write_error_maps
 from fieldscope.sinks.gallery import read_gallery, write_gallery
 from fieldscope.sinks.tables import write_table
@@ -49,10 +49,10 @@ def error_box_maps(spark: SparkSession, root: str) -> DataFrame:
                                     ingest.preferred_image_file(es.image_files))
 
 
-def run_error_box_maps(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write one JSON map per model and kind under ``out``."""
-    maps = error_box_maps(spark, root)
-    write_error_maps(maps, out)
+def run_error_box_maps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one JSON map per model and kind under ``out`` (default: a new folder in the shared folder)."""
+    maps = stage_table(error_box_maps(spark, root), "error-maps")
+    write_error_maps(maps, out or new_work_dir(spark, "error-box-maps"))
     return maps
 
 
@@ -120,3 +120,8 @@ def write_error_gallery(spark: SparkSession, maps: str, pictures: str, out: str)
     skipped = write_gallery(forensics.crop_windows(errors).join(named, forensics.ERROR_KEY), f"{out}/crops")
     write_table(skipped, f"{out}/skipped")
     return read_gallery(spark, f"{out}/crops")
+
+
+def error_position_density(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed map of where valid error boxes lie on the picture, per model and kind, on 64 x 64 points."""
+    return stats.smoothed_positions(error_box_geometry(spark, root).where("valid"), ["model", "kind"], "cx", "cy")

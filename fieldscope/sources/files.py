@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldscope.sources.folders import read_text_files
+
 COCO_SCHEMA = ("images array<struct<id: bigint, file_name: string, width: int, height: int>>, "
                "annotations array<struct<id: bigint, image_id: bigint, bbox: array<double>>>")
 
@@ -21,8 +23,9 @@ RESULT_SCHEMAS = {
 }
 
 
-def _stem(path: str) -> Column:
-    return F.regexp_replace(F.col(path), r"\.[^.]*$", "")
+def _stem(name: str) -> Column:
+    """A file's name without its extension; Spark gives names as in a URL, but with plain plus signs."""
+    return F.regexp_replace(F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B"))), r"\.[^.]*$", "")
 
 
 def read_coco(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +38,9 @@ def read_coco(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.csv(path, schema=schema, header=True, escape='"', enforceSchema=False)
+    """CSV files in which an empty value is null and ``""`` is empty text; values keep blanks and line breaks."""
+    return spark.read.csv(path, schema=schema, header=True, escape='"', enforceSchema=False, multiLine=True, lineSep="\n",
+                          nullValue="\0", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -51,17 +56,37 @@ def read_results(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return _read_csv(spark, path, RESULT_SCHEMAS[kind])
 
 
+# Columns of a training log, with the trainer's own names for them and their types.
+LOG_COLUMNS = {
+    "epoch": ("epoch", "int"),
+    "train_box_loss": ("train/box_loss", "double"),
+    "train_cls_loss": ("train/cls_loss", "double"),
+    "train_dfl_loss": ("train/dfl_loss", "double"),
+    "precision": ("metrics/precision(B)", "double"),
+    "recall": ("metrics/recall(B)", "double"),
+    "map50": ("metrics/mAP50(B)", "double"),
+    "map50_95": ("metrics/mAP50-95(B)", "double"),
+    "val_box_loss": ("val/box_loss", "double"),
+    "val_cls_loss": ("val/cls_loss", "double"),
+    "val_dfl_loss": ("val/dfl_loss", "double"),
+    "lr": ("lr/pg0", "double"),
+    "logged_at": ("logged_at", "timestamp"),
+}
+
+
 def read_training_log(spark: SparkSession, path: str) -> DataFrame:
-    """Epoch metrics of the runs under ``path``, one ``<run>/results.csv`` each.
+    """All epochs of the runs under ``path``, one ``<run_id>/<name>.csv`` each, in the columns of ``LOG_COLUMNS``.
 
-    Headers and values may be padded with spaces. Adds ``run_id``, the folder
-    of the file; ``epoch`` is an integer, all other columns are doubles. The two
-    precision metrics are also given as ``map50`` and ``map50_95``.
+    Each file's own header says where its columns are, by the names here or by
+    the trainer's; names and values may be padded. ``run_id`` is the file's folder below
+    ``path``. Empty values, values that are no numbers and columns that a file lacks are null.
     """
-    raw = spark.read.csv(path, header=True, recursiveFileLookup=True, pathGlobFilter="*.csv",
-                         ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
-    names = [c.strip() for c in raw.columns]
-    run = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)/[^/]*$", 1).alias("run_id")
-    log = raw.select(run, *[F.expr(f"try_cast(`{c}` as {'int' if n == 'epoch' else 'double'})").alias(n)
-                            for c, n in zip(raw.columns, names)])
-    return log.withColumns({"map50": F.col("`metrics/mAP50(B)`"), "map50_95": F.col("`metrics/mAP50-95(B)`")})
+    def cells(line: Column) -> Column:
+        return F.transform(F.split(line, ",", -1), lambda cell: F.trim(cell, F.lit(' \t"')))
+
+    lines = F.filter(F.split("content", "\r?\n", -1), lambda line: F.trim(line) != "")
+    logs = read_text_files(spark, path, "*.csv").select(F.regexp_replace("path", "/?[^/]*$", "").alias("run_id"), lines.alias("lines"))
+    rows = logs.where(F.size("lines") > 0).select("run_id", cells(F.get("lines", F.lit(0))).alias("header"), F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line"))
+    values = rows.select("run_id", "header", cells(F.col("line")).alias("cells"))
+    return values.select("run_id", *[F.coalesce(*[F.get("cells", F.array_position("header", F.lit(n)).cast("int") - 1) for n in {name, own}]).try_cast(kind).alias(name)
+                                     for name, (own, kind) in LOG_COLUMNS.items()])

@@ -44,3 +44,59 @@ def test_training_log(spark, tmp_path):
     log = files.read_training_log(spark, str(tmp_path))
     best = training.best_epoch(log).collect()
     assert [(r["run_id"], r["best_epoch"], r["map50"], r["flagged"]) for r in best] == [("run_a", 2, 0.9, True)]
+
+
+def test_text_survives_csv_files(spark, tmp_path):
+    texts = [" a ", "", None, "x,y", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "\r", "\\", "\\N", "ü \U0001F33E", "#1", "null", "\t", ' "', "a\\", "\n"]
+    rows = [(t, k, "s", t, None, k, 0, t) for k, t in enumerate(texts)]
+    manifest = spark.createDataFrame(rows, files.MANIFEST_SCHEMA).repartition(2)
+    write_csv(manifest, str(tmp_path / "m"), file_rows=4)
+    read = files.read_manifest(spark, str(tmp_path / "m"))
+    assert {r["coco_image_id"]: tuple(r) for r in read.collect()} == {k: r for k, r in enumerate(rows)}
+    assert len(list((tmp_path / "m").glob("*.csv"))) >= 5
+
+
+def test_training_logs_with_columns_in_any_order(spark, tmp_path):
+    logs = {"runs/a/results.csv": "  epoch, metrics/mAP50(B), metrics/mAP50-95(B), logged_at\n 1, 0.5, 0.1234567890123456, 2026-05-01T00:00:00.000001Z\n\n 2,, nan,\n",
+            "runs/b/results.csv": "map50_95  ,map50  ,   epoch,unknown\r\n0.25,0.75,1,x\r\n0.5,oops,1,y\r\n", "runs/c/results.csv": ""}
+    for name, text in logs.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(text)
+    log = files.read_training_log(spark, str(tmp_path)).selectExpr("run_id", "epoch", "map50", "map50_95", "lr", "unix_micros(logged_at) % 1000000 as micros")
+    assert sorted((str(tuple(r)) for r in log.collect())) == [
+        "('runs/a', 1, 0.5, 0.1234567890123456, None, 1)", "('runs/a', 2, None, nan, None, None)",
+        "('runs/b', 1, 0.75, 0.25, None, None)", "('runs/b', 1, None, 0.5, None, None)"]
+
+
+def test_comparison_of_stored_results(spark, tmp_path):
+    from fieldscope.plans import evaluation
+    from fieldscope.sinks.error_maps import write_error_maps
+
+    labels = spark.createDataFrame([("labels/a.txt", "0 .5 .5 .1 .1\n" * 4), ("labels/b.txt", ""), ("labels/c.txt", "0 .5 .5 .1 .1\n\n")], "path string, content string")
+    maps = spark.createDataFrame([("m", "FN", "i/a.png", "[[1,2,3,4]]"), ("m", "FP", "i/a.png", '[{"box":[1,2,3,4],"conf":0.5}]'), ("m", "FP", "i/b.png", '[{"box":[1,2,3,4]}]')],
+                                 "model string, kind string, image_path string, entries string")
+    write_error_maps(maps, str(tmp_path / "maps"))
+    header = "Image_Name,Total_Ground_Truth,True_Positives,False_Positives,False_Negatives,Avg_Confidence\n"
+    (tmp_path / "r.csv").write_text(header + "a.png,4,2,0,2,0.75\nb.png,0,0,5,0,\n")
+    found = {r["metric"]: tuple(r)[1:] for r in evaluation.compare_stored_results(spark, str(tmp_path / "maps"), str(tmp_path / "r.csv"), labels).collect()}
+    assert found["total_fp"] == (1.0, 0.0, -100.0) and found["total_fn"] == (1.0, 2.0, 100.0)
+    assert found["mean_recall"] == (0.875, 0.5, pytest.approx(-42.857142857)) and found["mean_precision"][:2] == (0.875, 1.0)
+    (tmp_path / "none.csv").write_text(header)
+    found = {r["metric"]: tuple(r)[1:] for r in evaluation.compare_stored_results(spark, str(tmp_path / "maps"), str(tmp_path / "none.csv"), labels).collect()}
+    assert found["total_fp"] == (1.0, 0.0, -100.0) and found["mean_f1"] == (pytest.approx(0.875), None, None)
+
+
+def test_dataset_files_round_trip(spark, tmp_path):
+    from fieldscope.plans import dataset_prep
+
+    (tmp_path / "in").mkdir()
+    for k, source in enumerate(["north, 1+2%20", "süd"]):
+        images = [{"id": i, "file_name": f' {i} "x"\n.png', "width": None if i % 2 else 64, "height": 32} for i in range(5 + k)]
+        boxes = [{"id": 5, "image_id": 1, "bbox": [1, 2, 3.5, 4]}, {"id": 6, "image_id": 1, "bbox": None}, {"id": 7, "image_id": 0, "bbox": [1]}]
+        (tmp_path / "in" / f"{source}.json").write_text(json.dumps({"images": images, "annotations": boxes}))
+    (tmp_path / "in/empty.json").write_text(json.dumps({"images": []}))
+    rows = dataset_prep.prepare_dataset_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    manifest = datasets.build_manifest(files.read_coco(spark, str(tmp_path / "in")))
+    assert sorted(map(str, rows.drop("split").collect())) == sorted(map(str, manifest.collect())) and manifest.count() == 11
+    assert rows.where("split = 'test'").count() == 3
+    assert {r["source"]: r["status"] for r in spark.read.parquet(str(tmp_path / "out/sources")).collect()} == {"north, 1+2%20": "ok", "süd": "ok", "empty": "not_coco"}
