@@ -8,7 +8,10 @@ contamination.
 
 from __future__ import annotations
 
+import math
+import pickle
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -16,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldscope.functions.storage import read_file
 from fieldscope.llm.words import WordHasher, class_table, split_words, text_blocks
+from fieldscope.session import new_work_dir, stage_table
+from fieldscope.sinks.files import write_files
 
 # ASCII characters outside words; all others, digits and letters are inside.
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
-# Words of the items held in one automaton; more items take further passes over the documents.
-AUTOMATON_WORDS = 100_000
+# Characters of the items held in one automaton; more items take further passes over the documents.
+BLOCK_CHARS = 600_000
 
 
 class SuffixAutomaton:
@@ -109,26 +115,43 @@ class SuffixAutomaton:
                 below = self.links[below]
 
 
-def item_blocks(benchmark: DataFrame, window: int) -> Iterator[tuple[np.ndarray, SuffixAutomaton]]:
-    """Automata over all items, each with the word hashes it numbers; about ``AUTOMATON_WORDS`` words in each."""
-    hasher, in_word = WordHasher(), class_table(SEPARATORS)
+def store_automata(benchmark: DataFrame, window: int, block_chars: int = BLOCK_CHARS) -> list[str]:
+    """Automata over all items in the shared folder, each with the word hashes it numbers; returns their files.
 
-    def build(items):
-        vocabulary = np.unique(np.concatenate([w for _, w in items]))
-        return vocabulary, SuffixAutomaton([(n, np.searchsorted(vocabulary, w).tolist()) for n, w in items], window)
-
-    held, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
-        data = np.frombuffer((row[1] or "").encode(), np.uint8)
-        starts, ends, _ = split_words(data, np.array([0, len(data)]), in_word)
-        if len(starts):
-            held.append((row[0], hasher(data, starts, ends)))
-            size += len(starts)
-        if size >= AUTOMATON_WORDS:
-            yield build(held)
-            held, size = [], 0
-    if held:
-        yield build(held)
+    Items are dealt into blocks of about ``block_chars`` characters, and a task
+    builds each block's automaton, so neither the driver nor a broadcast holds them.
+    """
+    items = benchmark.select(F.col("item_id").cast("string").alias("name"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    n_blocks = math.ceil(size / block_chars)
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        hasher, in_word, held = WordHasher(), class_table(SEPARATORS), []
+        for name, text in zip(rows["name"], rows["text"]):
+            data = np.frombuffer(text.encode(), np.uint8)
+            starts, ends, _ = split_words(data, np.array([0, len(data)]), in_word)
+            if len(starts):
+                held.append((name, hasher(data, starts, ends)))
+        vocabulary = np.unique(np.concatenate([w for _, w in held] or [np.empty(0, np.uint64)]))
+        automaton = SuffixAutomaton([(n, np.searchsorted(vocabulary, w).tolist()) for n, w in held], window)
+        return pd.DataFrame({"path": [str(rows["block"].iloc[0])], "content": [pickle.dumps((vocabulary, vars(automaton)))]})
+
+    if not n_blocks:
+        return []
+    folder = new_work_dir(benchmark.sparkSession, "automata")
+    blocks = items.withColumn("block", F.pmod(F.xxhash64("name", "text"), F.lit(n_blocks))).groupBy("block")
+    built = stage_table(blocks.applyInPandas(build, "path string, content binary"), "automata")
+    write_files(built, folder)
+    return [f"{folder}/{r.path}" for r in built.select("path").collect()]
+
+
+@lru_cache(1)
+def load_automaton(path: str) -> tuple[np.ndarray, SuffixAutomaton]:
+    """A stored automaton with its word hashes; a worker keeps the last one for its next tasks."""
+    vocabulary, state = pickle.loads(read_file(path))
+    automaton = SuffixAutomaton([], 1)
+    vars(automaton).update(state)
+    return vocabulary, automaton
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -146,13 +169,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
                         F.lit(0).cast("long").alias("n_words"), F.array().cast("array<string>").alias("items"),
                         F.array().cast("array<long>").alias("hits"))
 
-    def scan(shared):
+    def scan(path):
         def run(batches):
-            automaton = SuffixAutomaton([], window)
-            vocabulary = np.empty(0, np.uint64)
-            if shared:
-                vocabulary, state = shared.value
-                vars(automaton).update(state)
+            vocabulary, automaton = load_automaton(path) if path else (np.empty(0, np.uint64), SuffixAutomaton([], window))
             hasher, in_word = WordHasher(), class_table(SEPARATORS)
             flat = (b.append_column("text", b.column(0).field("text")) for b in batches)
             for rows, data, bounds in text_blocks(flat):
@@ -190,10 +209,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
 
         return run
 
-    shares = [docs.sparkSession.sparkContext.broadcast((words, vars(automaton)))
-              for words, automaton in item_blocks(benchmark, window)]
-    for share in shares or [None]:
-        found = found.mapInArrow(scan(share), schema)
+    for path in store_automata(benchmark, window) or [None]:
+        found = found.mapInArrow(scan(path), schema)
 
     def place(batches):
         in_word = class_table(SEPARATORS)

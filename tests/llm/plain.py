@@ -161,3 +161,20 @@ def repaired(rows):
                     heapq.heappush(heap, (cost + 2 + extra, audit + "R", at + 1, speakers + new[0], (*out, f"{new}:{text}")))
     return (gaps, *(faults.count(f) for f in ("blank", "duplicate", "truncated")),
             sum(a + b not in ("su", "ua", "au") for a, b in zip(said, said[1:])), cost, audit, hashlib.sha256("\n".join(out).encode()).hexdigest())
+
+
+def benchmark_hits(text, items, window=13):
+    """n_words, n_hit and the sorted ids of the items found, by comparing every window with every place."""
+    def split(x):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (x or "").translate(LOWER))
+
+    own, hit, found = split(text), set(), set()
+    for name, item in items:
+        seq = split(item)
+        size = min(window, len(seq))
+        windows = {tuple(seq[i:i + size]) for i in range(len(seq) - size + 1)} if seq else set()
+        for at in range(len(own) - size + 1) if seq else ():
+            if tuple(own[at:at + size]) in windows:
+                hit |= set(range(at, at + size))
+                found.add(str(name))
+    return len(own), len(hit), sorted(found)

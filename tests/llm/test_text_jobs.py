@@ -270,3 +270,25 @@ def test_word_model_against_a_plain_one(spark, docs, rows, nothing):
         assert tuple(r)[1:] == pytest.approx(expected[d]), d
     without_training = by_id(kneser_ney.score(scored, kneser_ney.learn(nothing)))
     assert all(r["base_score"] == 0 for r in without_training.values())
+
+
+@pytest.mark.parametrize("block_chars", [50, 10 ** 6])
+def test_passages_against_every_window(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(decontamination.store_automata, "__defaults__", (block_chars,))
+    rng = random.Random(6)
+
+    def words(n):
+        return [rng.choice("aa b é c1 d".split()) for _ in range(n)]
+
+    items = [(k, " ".join(words(rng.choice([0, 1, 3, 9, 13, 14, 30])))) for k in range(12)] + [(77, None)]
+    texts = []
+    for k in range(60):
+        own = words(rng.choice([0, 2, 20, 60]))
+        for _, item in rng.sample(items[:12], 2):
+            at = rng.randint(0, len(own))
+            part = item.split()
+            own[at:at] = part[rng.randint(0, 2):len(part) - rng.randint(0, 2)]
+        texts.append((k, rng.choice([" ", ", ", "\n"]).join(own).replace("aa", rng.choice(["aa", "AA"]))))
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {d: (r["n_words"], r["n_hit"], r["items"]) for d, r in by_id(found).items()} == {d: plain.benchmark_hits(t, items) for d, t in texts}
