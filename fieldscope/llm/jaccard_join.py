@@ -283,8 +283,15 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return sized.where(100 * F.col("common") >= percent * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
 
 
+def sized_pairs(met: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes that met (``class`` and ``other``, with ``n_shingles`` and ``n_other``) and whose
+    sizes allow a link, each once, with the ``size`` of both sets together."""
+    return (met.where(F.least("n_shingles", "n_other") >= F.lit(threshold - 1e-9) * F.greatest("n_shingles", "n_other"))
+            .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"), (F.col("n_shingles") + F.col("n_other")).alias("size")).distinct())
+
+
 def possible_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a``, ``b`` that sizes and sketches cannot rule out; every linked pair is among them."""
+    """The pairs ``a``, ``b`` of :func:`sized_pairs` that sketches cannot rule out; every linked pair is among them."""
     def run(batches):
         for batch in batches:
             a, b, size, sa, sb = batch.columns
@@ -292,12 +299,8 @@ def possible_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float) -> D
             keep = pa.array([sketch_difference(x, y) <= m for x, y, m in zip(sa.to_pylist(), sb.to_pylist(), most)], pa.bool_())
             yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], names=["a", "b"])
 
-    sizes = sketches.select("class", "n_shingles")
-    near = (pairs.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
-            .where(F.least("na", "nb") >= F.lit(threshold - 1e-9) * F.greatest("na", "nb"))
-            .select("a", "b", (F.col("na") + F.col("nb")).alias("size")))
     bits = sketches.select("class", "sketch")
-    return (near.join(bits.toDF("a", "sa"), "a").join(bits.toDF("b", "sb"), "b")
+    return (pairs.join(bits.toDF("a", "sa"), "a").join(bits.toDF("b", "sb"), "b")
             .select("a", "b", "size", "sa", "sb").mapInArrow(run, "a long, b long"))
 
 
@@ -311,15 +314,14 @@ def mixed_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     return stage_table(placed.join(main.select("bucket", "main"), "bucket"), "mixed")
 
 
-def pairs_with_a_member(mixed: DataFrame) -> DataFrame:
+def pairs_with_a_member(mixed: DataFrame, threshold: float) -> DataFrame:
     """Each class outside its bucket's largest component with one class inside, another one in every bucket.
 
     A class close to many members of a large group so meets some of them, at one pair a bucket.
     """
-    drawn = F.min_by("class", F.xxhash64("bucket", "class"))
-    members = mixed.where("root = main").groupBy("bucket").agg(drawn.alias("member"))
-    return (mixed.where("root <> main").join(members, "bucket")
-            .select(F.least("class", "member").alias("a"), F.greatest("class", "member").alias("b")).distinct())
+    drawn = F.min_by(F.struct(F.col("class").alias("other"), F.col("n_shingles").alias("n_other")), F.xxhash64("bucket", "class"))
+    members = mixed.where("root = main").groupBy("bucket").agg(drawn.alias("member")).select("bucket", "member.*")
+    return sized_pairs(mixed.where("root <> main").join(members, "bucket"), threshold)
 
 
 def pairs_between(mixed: DataFrame, threshold: float) -> DataFrame:
@@ -330,15 +332,12 @@ def pairs_between(mixed: DataFrame, threshold: float) -> DataFrame:
     single shingles, a bucket pairs two classes only if they could link with
     this signature as the least crowded they share.
     """
-    low = F.lit(threshold - 1e-9)
     needed = F.lit(threshold / (1 + threshold) if threshold < COARSE_PARTS_FROM else 0.0)
-    outside = mixed.where("root != main").select("bucket", F.col("class").alias("c"), F.col("root").alias("other"),
-                                                 F.col("n_shingles").alias("n"), F.col("passed").alias("p"))
-    return (outside.join(mixed.select("bucket", "class", "root", "n_shingles", "passed", "main"), "bucket")
-            .where((F.col("other") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("c") < F.col("class")))
-                   & (F.least("n", "n_shingles") >= low * F.greatest("n", "n_shingles"))
-                   & (F.least("p", "passed") >= needed * (F.col("n") + F.col("n_shingles")) - 1e-6))
-            .select(F.least("c", "class").alias("a"), F.greatest("c", "class").alias("b")).distinct())
+    outside = mixed.where("root != main").select("bucket", F.col("class").alias("other"), F.col("root").alias("other_root"),
+                                                 F.col("n_shingles").alias("n_other"), F.col("passed").alias("p"))
+    met = outside.join(mixed.select("bucket", "class", "root", "n_shingles", "passed", "main"), "bucket")
+    return sized_pairs(met.where((F.col("other_root") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("other") < F.col("class")))
+                                 & (F.least("p", "passed") >= needed * (F.col("n_other") + F.col("n_shingles")) - 1e-6)), threshold)
 
 
 def link_classes(docs: DataFrame, classes: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -359,9 +358,9 @@ def link_classes(docs: DataFrame, classes: DataFrame, threshold: float = 0.75, w
     def linked(pairs: DataFrame) -> DataFrame:
         return stage_table(similar_pairs(possible_pairs(pairs, sketches, threshold), shared, threshold), "links")
 
-    lead = buckets.groupBy("bucket").agg(F.min("class").alias("a"))
-    links = linked(buckets.join(lead, "bucket").where("class > a").select("a", F.col("class").alias("b")).distinct())
-    links = links.union(linked(pairs_with_a_member(mixed_buckets(buckets, connected_components(links)))))
+    lead = buckets.groupBy("bucket").agg(F.min(F.struct(F.col("class").alias("other"), F.col("n_shingles").alias("n_other"))).alias("lead"))
+    links = linked(sized_pairs(buckets.join(lead.select("bucket", "lead.*"), "bucket").where("class > other"), threshold))
+    links = links.union(linked(pairs_with_a_member(mixed_buckets(buckets, connected_components(links)), threshold)))
     roots = connected_components(links)
     rest = linked(pairs_between(mixed_buckets(buckets, roots), threshold))
     return connected_components(links.union(rest)) if rest.head(1) else roots
