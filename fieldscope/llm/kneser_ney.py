@@ -1,9 +1,10 @@
 """Interpolated modified Kneser-Ney scoring of texts with corpus-sized count tables.
 
-The model is a bigram model. Words and word pairs are counted in Spark and
-stored as sorted arrays in the shared folder, one file per range of keys;
-tasks map those files into memory, so a task holds only the pages it reads and
-the model may outgrow any machine's memory.
+The model sees two words back. Word triples are counted in Spark; shorter
+sequences count by how many different words they follow. All counts are stored
+as sorted arrays in the shared folder, one file per range of keys; tasks map
+those files into memory, so a task holds only the pages it reads and the model
+may outgrow any machine's memory.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldscope.llm.words import SPACES, WordHasher, class_table, split_words, text_blocks
+from fieldscope.llm.words import SPACES, WordHasher, class_table, mix, split_words, text_blocks
 from fieldscope.session import new_work_dir
 
 # Stands for the end of a text, which is also what comes before its first word.
@@ -81,6 +82,35 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]
     return totals(np.concatenate(keys), np.concatenate(counts))
 
 
+def pasts(numbers: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
+    """The two word numbers before each token in one value; before a text there are only ends."""
+    before = np.r_[end, numbers[:-1]]
+    before[bounds[:-1]] = end
+    earlier = np.r_[end, before[:-1]]
+    earlier[bounds[:-1]] = end
+    return earlier.astype(np.uint64) << np.uint64(32) | before.astype(np.uint64)
+
+
+def triple_keys(past: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return mix(mix(past) + numbers.astype(np.uint64))
+
+
+def triple_totals(past: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct triples in order of their keys: keys, pasts, words and summed counts."""
+    keys = triple_keys(past, words)
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    sums = np.add.reduceat(counts[order], at, dtype=np.int64) if len(at) else np.empty(0, np.int64)
+    return keys[at], past[order[at]], words[order[at]], sums
+
+
+def places(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in a sorted table, and whether it is there at all."""
+    at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
+    return at, (table[at] == keys if len(table) else np.zeros(len(keys), bool))
+
+
 class WordTable:
     """Numbers words by their place among all sorted word hashes; unknown words get the number of words."""
 
@@ -142,17 +172,56 @@ def learn(docs: DataFrame) -> dict:
     size = starts[-1]
     width = size // n_parts + 1  # words numbered in each part of the pair tables
 
-    def pairs(batches):
+    def triples(batches):
         table = WordTable(folder, starts)
         end = int(table.numbers(np.array([END]))[0])
+        held, n = [], 0
+
+        def packed():
+            _, past, words, counts = triple_totals(*map(np.concatenate, zip(*held)))
+            held.clear()
+            part = part_of(mix(past), n_parts)
+            order = np.lexsort((past, part))
+            cuts = np.searchsorted(part[order], np.arange(n_parts + 1))
+            own = np.flatnonzero(np.diff(cuts))
+            columns = [pa.array([x[cuts[p]:cuts[p + 1]].tobytes() for p in own], pa.binary())
+                       for x in (past[order], words[order], counts[order].astype(np.uint32))]
+            return pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), *columns], names=["part", "pasts", "words", "counts"])
+
+        for _, tokens, bounds in token_hashes(batches):
+            numbers = table.numbers(tokens)
+            held.append(triple_totals(pasts(numbers, bounds, end), numbers.astype(np.uint32), np.ones(len(numbers), np.int64))[1:])
+            n += len(held[-1][0])
+            if n > _FLUSH:
+                yield packed()
+                n = 0
+        if held:
+            yield packed()
 
-        def keys():
-            for _, tokens, bounds in token_hashes(batches):
-                after = table.numbers(tokens)
-                before = np.r_[end, after[:-1]]
-                yield before.astype(np.uint64) << np.uint64(32) | after.astype(np.uint64)
-
-        yield from summed(keys(), lambda k: (k >> np.uint64(32)).astype(np.int64) // width)
+    def store_triples(batches):
+        """All triples of one past meet in one task, which also passes on the pairs they end in."""
+        part = TaskContext.get().partitionId()
+        columns = [[np.empty(0, kind)] for kind in (np.uint64, np.uint32, np.uint32)]
+        for batch in batches:
+            for held, column in zip(columns, batch.columns[1:]):
+                held += [np.frombuffer(x.as_buffer(), held[0].dtype) for x in column]
+        keys, past, words, counts = triple_totals(*map(np.concatenate, columns))
+        save(folder, f"triples-{part}", keys)
+        save(folder, f"triple-counts-{part}", counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
+        save(folder, f"triple-sizes-{part}", np.bincount(np.minimum(counts, 5), minlength=6)[1:5])
+        order = np.argsort(past)
+        past, words, counts = past[order], words[order], counts[order]
+        at = np.flatnonzero(np.r_[True, past[1:] != past[:-1]][:len(past)])
+        kinds = np.zeros((4, len(at)), np.int64)
+        if len(at):
+            kinds[:] = [np.add.reduceat(x, at, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)]
+        # Few different rows of counts occur, so each past stores the number of its row.
+        kinds, row = np.unique(kinds, axis=1, return_inverse=True)
+        save(folder, f"pasts-{part}", past[at])
+        save(folder, f"past-kinds-{part}", kinds)
+        save(folder, f"past-rows-{part}", row.astype(np.min_scalar_type(kinds.shape[1])))
+        ends, followed = np.unique(past << np.uint64(32) | words.astype(np.uint64), return_counts=True)
+        yield dealt(ends, followed, (ends >> np.uint64(32)).astype(np.int64) // width, n_parts)
 
     def store_pairs(batches):
         part = TaskContext.get().partitionId()
@@ -172,9 +241,11 @@ def learn(docs: DataFrame) -> dict:
         save(folder, f"continuations-{part}", np.bincount(keys.astype(np.int64) - part * width, counts, width).astype(np.int64))
         yield pa.RecordBatch.from_pydict({"part": [part], "total": [int(counts.sum())], "sizes": [np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()]})
 
-    ends = (texts.mapInArrow(pairs, packed).repartitionById(n_parts, F.col("part")).mapInArrow(store_pairs, packed)
+    ends = (texts.mapInArrow(triples, "part int, pasts binary, words binary, counts binary").repartitionById(n_parts, F.col("part"))
+            .mapInArrow(store_triples, packed).repartitionById(n_parts, F.col("part")).mapInArrow(store_pairs, packed)
             .repartitionById(n_parts, F.col("part")).mapInArrow(store_continuations, "part long, total long, sizes array<long>").collect())
     return {"folder": folder, "starts": starts, "width": width, "tokens": sum(r["total"] for r in found), "pairs": sum(r["total"] for r in ends),
+            "triple_discounts": discounts(sum(np.array(load(folder, f"triple-sizes-{p}")) for p in range(n_parts))),
             "pair_discounts": discounts(sum(np.array(load(folder, f"sizes-{p}")) for p in range(n_parts))),
             "word_discounts": discounts(sum(np.array(r["sizes"]) for r in ends))}
 
@@ -190,7 +261,7 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
     """Base-10 log-probabilities of every row's text: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     Tokens are the words and one end. ``base_score`` comes from word counts
-    alone, with 0.1 added to each; ``score`` from the pair model. A null or
+    alone, with 0.1 added to each; ``score`` from the whole model. A null or
     empty text is its end alone. Repeated rows each get their own result.
     """
     def run(batches):
@@ -201,7 +272,9 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
         counts = [load(folder, f"counts-{p}") for p in range(n_parts)]
         pairs, pair_counts, contexts, continuations = (
             [load(folder, f"{name}-{p}") for p in range(n_parts)] for name in ("pairs", "pair-counts", "contexts", "continuations"))
-        off, word_off = np.array(model["pair_discounts"]), np.array(model["word_discounts"])
+        triples, triple_counts, known_pasts, past_kinds, past_rows = (
+            [load(folder, f"{name}-{p}") for p in range(n_parts)] for name in ("triples", "triple-counts", "pasts", "past-kinds", "past-rows"))
+        triple_off, off, word_off = (np.array(model[f"{name}_discounts"]) for name in ("triple", "pair", "word"))
         end = int(table.numbers(np.array([END]))[0])
 
         def by_part(keys, edges, read, shape=()):
@@ -213,10 +286,24 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
             return out
 
         def find(p, keys):
-            if not len(pairs[p]):
-                return 0
-            at = np.minimum(np.searchsorted(pairs[p], keys), len(pairs[p]) - 1)
-            return np.where(pairs[p][at] == keys, pair_counts[p][at], 0)
+            at, there = places(pairs[p], keys)
+            return np.where(there, pair_counts[p][at], 0) if len(pairs[p]) else 0
+
+        def after_two(past, number):
+            """Each token's count after its two words before, and how often these were seen with words met once, twice or more."""
+            keys = triple_keys(past, number)
+            part = part_of(mix(past), n_parts)
+            order = np.lexsort((keys, past, part))
+            cuts = np.searchsorted(part[order], np.arange(n_parts + 1))
+            met, kinds = np.zeros(len(keys), np.int64), np.zeros((4, len(keys)), np.int64)
+            for p in np.flatnonzero(np.diff(cuts)):
+                own = order[cuts[p]:cuts[p + 1]]
+                if len(triples[p]):
+                    at, there = places(triples[p], keys[own])
+                    met[own] = np.where(there, triple_counts[p][at], 0)
+                    at, there = places(known_pasts[p], past[own])
+                    kinds[:, own] = np.where(there, past_kinds[p][:, past_rows[p][at]], 0)
+            return met, kinds
 
         edges = np.arange(n_parts + 1) * width
         sizes = np.zeros(3)
@@ -240,7 +327,11 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
             keys, again = np.unique(before.astype(np.uint64) << np.uint64(32) | number.astype(np.uint64), return_inverse=True)
             met = by_part(keys, edges.astype(np.uint64) << np.uint64(32), find)[again]
             high = np.maximum(met - off[np.minimum(met, 3).astype(int)], 0) / np.maximum(seen[prior], 1)
-            logs = np.log10(high + rest[prior] * low[back])
+            middle = high + rest[prior] * low[back]
+
+            met, (seen, n1, n2, n3) = after_two(pasts(number, bounds, end), number)
+            rest = np.where(seen > 0, (triple_off[1] * n1 + triple_off[2] * n2 + triple_off[3] * n3) / np.maximum(seen, 1), 1.0)
+            logs = np.log10(np.maximum(met - triple_off[np.minimum(met, 3)], 0) / np.maximum(seen, 1) + rest * middle)
             base = np.log10((count + 0.1) / (total + 0.1 * (size + 1)))[back]
             add = lambda x: np.add.reduceat(x, bounds[:-1])
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(bounds), pa.int64()), pa.array(add((number < size).astype(np.int64))),

@@ -65,15 +65,17 @@ def near_duplicates(rows, percent=75):
 
 
 def word_scores(training, rows):
-    """``{doc_id: (n_tokens, n_known, base_score, score)}`` of an interpolated modified Kneser-Ney pair model."""
+    """``{doc_id: (n_tokens, n_known, base_score, score)}`` of an interpolated modified Kneser-Ney model of word triples."""
     def tokens(text):
         return [*words((text or "").translate(LOWER)), None]
 
-    singles, pairs = Counter(), Counter()
+    singles, triples = Counter(), Counter()
     for text in training:
         own = tokens(text)
         singles.update(own)
-        pairs.update(zip([None, *own], own))
+        triples.update(zip([None, None, *own], [None, *own], own))
+    pairs = Counter(triple[1:] for triple in triples)
+    endings = Counter(word for _, word in pairs)
     total, size = sum(singles.values()), len(singles)
 
     def discount(counts):
@@ -82,26 +84,30 @@ def word_scores(training, rows):
         off = [k - (k + 1) * share * sizes[k] / sizes[k - 1] for k in (1, 2, 3)]
         return lambda c: c and min(max(off[min(c, 3) - 1], 0.1), min(c, 3) - 0.1)
 
-    endings = Counter(after for _, after in pairs)
-    off, ending_off = discount(pairs), discount(endings)
-    followed, freed = Counter(), Counter()
-    for (before, _), c in pairs.items():
-        followed[before] += c
-        freed[before] += off(c)
+    ending_off = discount(endings)
     spread = sum(ending_off(c) for c in endings.values()) / len(pairs)
 
-    def log_probability(before, word):
-        low = (endings[word] - ending_off(endings[word])) / len(pairs) + spread / (size + 1)
-        if not followed[before]:
-            return math.log10(low)
-        c = pairs[before, word]
-        return math.log10((c - off(c) + freed[before] * low) / followed[before])
+    def single(word):
+        return (endings[word] - ending_off(endings[word])) / len(pairs) + spread / (size + 1)
+
+    def interpolated(counts, shorter):
+        off, followed, freed = discount(counts), Counter(), Counter()
+        for sequence, c in counts.items():
+            followed[sequence[:-1]] += c
+            freed[sequence[:-1]] += off(c)
+
+        def probability(*sequence):
+            past, low = sequence[:-1], shorter(*sequence[1:])
+            return (counts[sequence] - off(counts[sequence]) + freed[past] * low) / followed[past] if followed[past] else low
+        return probability
+
+    probability = interpolated(triples, interpolated(pairs, single))
 
     out = {}
     for d, text in rows:
         own = tokens(text)
         base = sum(math.log10((singles[w] + 0.1) / (total + 0.1 * (size + 1))) for w in own)
-        out[d] = (len(own), sum(w in singles for w in own), base, sum(map(log_probability, [None, *own], own)))
+        out[d] = (len(own), sum(w in singles for w in own), base, sum(map(math.log10, map(probability, [None, None, *own], [None, *own], own))))
     return out
 
 
