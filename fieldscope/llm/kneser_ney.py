@@ -4,7 +4,8 @@ The model sees two words back. Word triples are counted in Spark; shorter
 sequences count by how many different words they follow. All counts are stored
 as sorted arrays in the shared folder, one file per range of keys; tasks map
 those files into memory, so a task holds only the pages it reads and the model
-may outgrow any machine's memory.
+may outgrow any machine's memory. Pairs and triples are told apart by over 40
+bits of their hashes: one lookup in some hundred million finds a wrong count.
 """
 
 from __future__ import annotations
@@ -55,12 +56,35 @@ def token_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         yield rows, np.insert(hasher(data, starts, ends), firsts[1:], END), firsts + np.arange(len(firsts))
 
 
-def dealt(keys: np.ndarray, counts: np.ndarray, part: np.ndarray, n_parts: int) -> pa.RecordBatch:
-    """Keys and counts as one packed row per part; the keys are sorted within each."""
+def squeezed(values: np.ndarray, ascending: bool) -> bytes:
+    """An array in few bytes: only its steps where it ascends, and equal places of the values' bytes side by side."""
+    if ascending:
+        values = np.r_[values[:1], np.diff(values)]
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def restored(data: bytes, n: int, kind: type, ascending: bool) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd"), np.uint8).reshape(-1, n)
+    values = np.ascontiguousarray(places.T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if ascending else values
+
+
+def dealt(part: np.ndarray, n_parts: int, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One packed row per part of rows sorted by part and, within each, by ``keys``."""
     cuts = np.searchsorted(part, np.arange(n_parts + 1))
-    own = [p for p in range(n_parts) if cuts[p] < cuts[p + 1]]
-    pack = lambda x: pa.array([x[cuts[p]:cuts[p + 1]].tobytes() for p in own], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pack(keys), pack(counts.astype(np.uint32))], names=["part", "keys", "counts"])
+    own = np.flatnonzero(np.diff(cuts))
+    packed = [pa.array([squeezed(x[cuts[p]:cuts[p + 1]], x is keys) for p in own], pa.binary()) for x in (keys, *columns)]
+    return pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(np.diff(cuts)[own], pa.int32()), *packed],
+                                      names=["part", "n", "keys", "counts", "words"][:2 + len(packed)])
+
+
+def gathered(batches: Iterator[pa.RecordBatch], *kinds: type) -> list[np.ndarray]:
+    """The columns of everything dealt to this task, of the given types."""
+    columns = [[np.empty(0, kind)] for kind in kinds]
+    for batch in batches:
+        for k, kind in enumerate(kinds):
+            columns[k] += [restored(x.as_buffer(), n.as_py(), kind, k == 0) for n, x in zip(batch.column(1), batch.column(k + 2))]
+    return [np.concatenate(x) for x in columns]
 
 
 def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,15 +97,6 @@ def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[at], np.add.reduceat(counts, at, dtype=np.int64)
 
 
-def gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """Everything dealt to this task, summed by key."""
-    keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.uint32)]
-    for batch in batches:
-        keys += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(1)]
-        counts += [np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column(2)]
-    return totals(np.concatenate(keys), np.concatenate(counts))
-
-
 def pasts(numbers: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
     """The two word numbers before each token in one value; before a text there are only ends."""
     before = np.r_[end, numbers[:-1]]
@@ -105,10 +120,35 @@ def triple_totals(past: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tu
     return keys[at], past[order[at]], words[order[at]], sums
 
 
-def places(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key stands in a sorted table, and whether it is there at all."""
-    at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-    return at, (table[at] == keys if len(table) else np.zeros(len(keys), bool))
+def save_hashes(folder: str, name: str, keys: np.ndarray) -> None:
+    """Store sorted, evenly spread keys: where each range of them starts, and the next 32 bits of every key."""
+    bits = max(len(keys).bit_length() - 4, 1)
+    starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    save(folder, f"{name}-starts", np.r_[starts, len(keys)].astype(np.min_scalar_type(len(keys))))
+    save(folder, name, (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32))
+
+
+class HashTable:
+    """Values stored beside the keys of :func:`save_hashes`."""
+
+    def __init__(self, folder: str, name: str, values: str):
+        self.starts, self.rests, self.values = (load(folder, x) for x in (f"{name}-starts", name, values))
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's value, 0 for unknown keys."""
+        if not len(self.rests):
+            return np.zeros(len(keys), np.int64)
+        bits = (len(self.starts) - 1).bit_length() - 1
+        own = (keys >> np.uint64(64 - bits)).astype(np.int64)
+        rest = (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+        low, end = self.starts[own].astype(np.int64), self.starts[own + 1].astype(np.int64)
+        high, last = end, len(self.rests) - 1
+        for _ in range(int((end - low).max(initial=0)).bit_length()):
+            middle = (low + high) >> 1
+            later = (low < high) & (self.rests[np.minimum(middle, last)] < rest)
+            low, high = np.where(later, middle + 1, low), np.where(later, high, middle)
+        at = np.minimum(low, last)
+        return np.where((low < end) & (self.rests[at] == rest), self.values[at], 0).astype(np.int64)
 
 
 class WordTable:
@@ -140,9 +180,9 @@ def learn(docs: DataFrame) -> dict:
     folder = mounted_dir(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("text").cast("string"))
-    packed = "part int, keys binary, counts binary"
+    packed = "part int, n int, keys binary, counts binary"
 
-    def summed(blocks, split):
+    def summed(blocks):
         """Sum keys over several blocks before they are dealt."""
         held, size = [], 0
         for keys in blocks:
@@ -150,18 +190,18 @@ def learn(docs: DataFrame) -> dict:
             size += len(held[-1][0])
             if size > _FLUSH:
                 keys, counts = totals(*map(np.concatenate, zip(*held)))
-                yield dealt(keys, counts, split(keys), n_parts)
+                yield dealt(part_of(keys, n_parts), n_parts, keys, counts.astype(np.uint32))
                 held, size = [], 0
         if held:
             keys, counts = totals(*map(np.concatenate, zip(*held)))
-            yield dealt(keys, counts, split(keys), n_parts)
+            yield dealt(part_of(keys, n_parts), n_parts, keys, counts.astype(np.uint32))
 
     def words(batches):
-        yield from summed((tokens for _, tokens, _ in token_hashes(batches)), lambda keys: part_of(keys, n_parts))
+        yield from summed((tokens for _, tokens, _ in token_hashes(batches)))
 
     def store_words(batches):
         part = TaskContext.get().partitionId()
-        keys, counts = gathered(batches)
+        keys, counts = totals(*gathered(batches, np.uint64, np.uint32))
         save(folder, f"words-{part}", keys)
         save(folder, f"counts-{part}", counts)
         yield pa.RecordBatch.from_pydict({"part": [part], "n": [len(keys)], "total": [int(counts.sum())]})
@@ -177,71 +217,73 @@ def learn(docs: DataFrame) -> dict:
         end = int(table.numbers(np.array([END]))[0])
         held, n = [], 0
 
-        def packed():
-            _, past, words, counts = triple_totals(*map(np.concatenate, zip(*held)))
+        def summed_triples():
+            past, words = map(np.concatenate, zip(*held))
             held.clear()
-            part = part_of(mix(past), n_parts)
-            order = np.lexsort((past, part))
-            cuts = np.searchsorted(part[order], np.arange(n_parts + 1))
-            own = np.flatnonzero(np.diff(cuts))
-            columns = [pa.array([x[cuts[p]:cuts[p + 1]].tobytes() for p in own], pa.binary())
-                       for x in (past[order], words[order], counts[order].astype(np.uint32))]
-            return pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), *columns], names=["part", "pasts", "words", "counts"])
+            _, past, words, counts = triple_totals(past, words, np.ones(len(past), np.uint32))
+            order = np.argsort(past)
+            part = part_of(mix(past[order]), n_parts).astype(np.min_scalar_type(n_parts))
+            own = np.argsort(part, kind="stable")
+            order = order[own]
+            return dealt(part[own], n_parts, past[order], counts[order].astype(np.uint32), words[order])
 
         for _, tokens, bounds in token_hashes(batches):
             numbers = table.numbers(tokens)
-            held.append(triple_totals(pasts(numbers, bounds, end), numbers.astype(np.uint32), np.ones(len(numbers), np.int64))[1:])
-            n += len(held[-1][0])
+            held.append((pasts(numbers, bounds, end), numbers.astype(np.uint32)))
+            n += len(numbers)
             if n > _FLUSH:
-                yield packed()
+                yield summed_triples()
                 n = 0
         if held:
-            yield packed()
+            yield summed_triples()
 
     def store_triples(batches):
         """All triples of one past meet in one task, which also passes on the pairs they end in."""
         part = TaskContext.get().partitionId()
-        columns = [[np.empty(0, kind)] for kind in (np.uint64, np.uint32, np.uint32)]
-        for batch in batches:
-            for held, column in zip(columns, batch.columns[1:]):
-                held += [np.frombuffer(x.as_buffer(), held[0].dtype) for x in column]
-        keys, past, words, counts = triple_totals(*map(np.concatenate, columns))
-        save(folder, f"triples-{part}", keys)
+        past, counts, words = gathered(batches, np.uint64, np.uint32, np.uint32)
+        keys, past, words, counts = triple_totals(past, words, counts)
+        save_hashes(folder, f"triples-{part}", keys)
         save(folder, f"triple-counts-{part}", counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
         save(folder, f"triple-sizes-{part}", np.bincount(np.minimum(counts, 5), minlength=6)[1:5])
-        order = np.argsort(past)
-        past, words, counts = past[order], words[order], counts[order]
-        at = np.flatnonzero(np.r_[True, past[1:] != past[:-1]][:len(past)])
+        mixed = mix(mix(past))  # mixed once, the pasts of one part lie close together
+        order = np.argsort(mixed)
+        mixed, counts = mixed[order], counts[order]
+        at = np.flatnonzero(np.r_[True, mixed[1:] != mixed[:-1]][:len(mixed)])
         kinds = np.zeros((4, len(at)), np.int64)
         if len(at):
             kinds[:] = [np.add.reduceat(x, at, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)]
-        # Few different rows of counts occur, so each past stores the number of its row.
-        kinds, row = np.unique(kinds, axis=1, return_inverse=True)
-        save(folder, f"pasts-{part}", past[at])
-        save(folder, f"past-kinds-{part}", kinds)
-        save(folder, f"past-rows-{part}", row.astype(np.min_scalar_type(kinds.shape[1])))
+        # Few different columns of counts occur, so each past stores the number of its own; number 0 is for unknown pasts.
+        name = np.zeros(len(at), np.uint64)
+        for x in kinds:
+            name = mix(name + x.astype(np.uint64))
+        _, first, row = np.unique(name, return_index=True, return_inverse=True)
+        save_hashes(folder, f"pasts-{part}", mixed[at])
+        save(folder, f"past-rows-{part}", (row + 1).astype(np.min_scalar_type(len(first) + 1)))
+        save(folder, f"past-kinds-{part}", np.c_[np.zeros(4, np.int64), kinds[:, first]])
         ends, followed = np.unique(past << np.uint64(32) | words.astype(np.uint64), return_counts=True)
-        yield dealt(ends, followed, (ends >> np.uint64(32)).astype(np.int64) // width, n_parts)
+        yield dealt((ends >> np.uint64(32)).astype(np.int64) // width, n_parts, ends, followed.astype(np.uint32))
 
     def store_pairs(batches):
         part = TaskContext.get().partitionId()
-        keys, counts = gathered(batches)
-        save(folder, f"pairs-{part}", keys)
-        save(folder, f"pair-counts-{part}", counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
+        keys, counts = totals(*gathered(batches, np.uint64, np.uint32))
+        mixed = mix(keys)
+        order = np.argsort(mixed)
+        save_hashes(folder, f"pairs-{part}", mixed[order])
+        save(folder, f"pair-counts-{part}", counts[order].astype(np.min_scalar_type(int(counts.max(initial=0)))))
         before = (keys >> np.uint64(32)).astype(np.int64) - part * width
         kinds = [np.bincount(before, counts, width)] + [np.bincount(before[own], minlength=width) for own in (counts == 1, counts == 2, counts > 2)]
         save(folder, f"contexts-{part}", np.stack(kinds).astype(np.int64))
         save(folder, f"sizes-{part}", np.bincount(np.minimum(counts, 5), minlength=6)[1:5])
         after, contexts = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
-        yield dealt(after, contexts, after.astype(np.int64) // width, n_parts)
+        yield dealt(after.astype(np.int64) // width, n_parts, after, contexts.astype(np.uint32))
 
     def store_continuations(batches):
         part = TaskContext.get().partitionId()
-        keys, counts = gathered(batches)
+        keys, counts = totals(*gathered(batches, np.uint64, np.uint32))
         save(folder, f"continuations-{part}", np.bincount(keys.astype(np.int64) - part * width, counts, width).astype(np.int64))
         yield pa.RecordBatch.from_pydict({"part": [part], "total": [int(counts.sum())], "sizes": [np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()]})
 
-    ends = (texts.mapInArrow(triples, "part int, pasts binary, words binary, counts binary").repartitionById(n_parts, F.col("part"))
+    ends = (texts.mapInArrow(triples, f"{packed}, words binary").repartitionById(n_parts, F.col("part"))
             .mapInArrow(store_triples, packed).repartitionById(n_parts, F.col("part")).mapInArrow(store_pairs, packed)
             .repartitionById(n_parts, F.col("part")).mapInArrow(store_continuations, "part long, total long, sizes array<long>").collect())
     return {"folder": folder, "starts": starts, "width": width, "tokens": sum(r["total"] for r in found), "pairs": sum(r["total"] for r in ends),
@@ -270,10 +312,9 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
         n_parts = len(starts) - 1
         table = WordTable(folder, starts)
         counts = [load(folder, f"counts-{p}") for p in range(n_parts)]
-        pairs, pair_counts, contexts, continuations = (
-            [load(folder, f"{name}-{p}") for p in range(n_parts)] for name in ("pairs", "pair-counts", "contexts", "continuations"))
-        triples, triple_counts, known_pasts, past_kinds, past_rows = (
-            [load(folder, f"{name}-{p}") for p in range(n_parts)] for name in ("triples", "triple-counts", "pasts", "past-kinds", "past-rows"))
+        contexts, continuations, past_kinds = ([load(folder, f"{name}-{p}") for p in range(n_parts)] for name in ("contexts", "continuations", "past-kinds"))
+        pairs, triples, past_rows = ([HashTable(folder, f"{name}-{p}", f"{values}-{p}") for p in range(n_parts)]
+                                     for name, values in (("pairs", "pair-counts"), ("triples", "triple-counts"), ("pasts", "past-rows")))
         triple_off, off, word_off = (np.array(model[f"{name}_discounts"]) for name in ("triple", "pair", "word"))
         end = int(table.numbers(np.array([END]))[0])
 
@@ -285,24 +326,17 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
                 out[..., cuts[p]:cuts[p + 1]] = read(p, keys[cuts[p]:cuts[p + 1]])
             return out
 
-        def find(p, keys):
-            at, there = places(pairs[p], keys)
-            return np.where(there, pair_counts[p][at], 0) if len(pairs[p]) else 0
-
         def after_two(past, number):
             """Each token's count after its two words before, and how often these were seen with words met once, twice or more."""
-            keys = triple_keys(past, number)
-            part = part_of(mix(past), n_parts)
-            order = np.lexsort((keys, past, part))
+            keys, mixed = triple_keys(past, number), mix(past)
+            part = part_of(mixed, n_parts).astype(np.min_scalar_type(n_parts))
+            order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(n_parts + 1))
             met, kinds = np.zeros(len(keys), np.int64), np.zeros((4, len(keys)), np.int64)
             for p in np.flatnonzero(np.diff(cuts)):
                 own = order[cuts[p]:cuts[p + 1]]
-                if len(triples[p]):
-                    at, there = places(triples[p], keys[own])
-                    met[own] = np.where(there, triple_counts[p][at], 0)
-                    at, there = places(known_pasts[p], past[own])
-                    kinds[:, own] = np.where(there, past_kinds[p][:, past_rows[p][at]], 0)
+                met[own] = triples[p](keys[own])
+                kinds[:, own] = past_kinds[p][:, past_rows[p](mix(mixed[own]))]
             return met, kinds
 
         edges = np.arange(n_parts + 1) * width
@@ -325,7 +359,7 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
             before[bounds[:-1]] = end
             prior = np.searchsorted(words, before)
             keys, again = np.unique(before.astype(np.uint64) << np.uint64(32) | number.astype(np.uint64), return_inverse=True)
-            met = by_part(keys, edges.astype(np.uint64) << np.uint64(32), find)[again]
+            met = by_part(keys, edges.astype(np.uint64) << np.uint64(32), lambda p, k: pairs[p](mix(k)))[again]
             high = np.maximum(met - off[np.minimum(met, 3).astype(int)], 0) / np.maximum(seen[prior], 1)
             middle = high + rest[prior] * low[back]
 
