@@ -44,6 +44,11 @@ def save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(own, os.path.join(folder, f"{name}.npy"))
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 def load(folder: str, name: str) -> np.ndarray:
     return np.load(os.path.join(folder, f"{name}.npy"), mmap_mode="r")
 
@@ -128,11 +133,18 @@ def save_hashes(folder: str, name: str, keys: np.ndarray) -> None:
     save(folder, name, (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32))
 
 
+def save_values(folder: str, name: str, values: np.ndarray) -> None:
+    """Store one byte a value; the few values of 255 and more are listed apart, by place."""
+    large = np.flatnonzero(values >= 255)
+    save(folder, name, np.minimum(values, 255).astype(np.uint8))
+    save(folder, f"{name}-large", np.stack([large, values[large]]).astype(np.int64))
+
+
 class HashTable:
-    """Values stored beside the keys of :func:`save_hashes`."""
+    """The values of :func:`save_values` by the keys of :func:`save_hashes`."""
 
     def __init__(self, folder: str, name: str, values: str):
-        self.starts, self.rests, self.values = (load(folder, x) for x in (f"{name}-starts", name, values))
+        self.starts, self.rests, self.values, self.large = (load(folder, x) for x in (f"{name}-starts", name, values, f"{values}-large"))
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         """Each key's value, 0 for unknown keys."""
@@ -148,7 +160,10 @@ class HashTable:
             later = (low < high) & (self.rests[np.minimum(middle, last)] < rest)
             low, high = np.where(later, middle + 1, low), np.where(later, high, middle)
         at = np.minimum(low, last)
-        return np.where((low < end) & (self.rests[at] == rest), self.values[at], 0).astype(np.int64)
+        found = np.where((low < end) & (self.rests[at] == rest), self.values[at], 0).astype(np.int64)
+        large = np.flatnonzero(found == 255)
+        found[large] = self.large[1][np.searchsorted(self.large[0], at[large])]
+        return found
 
 
 class WordTable:
@@ -203,7 +218,7 @@ def learn(docs: DataFrame) -> dict:
         part = TaskContext.get().partitionId()
         keys, counts = totals(*gathered(batches, np.uint64, np.uint32))
         save(folder, f"words-{part}", keys)
-        save(folder, f"counts-{part}", counts)
+        save(folder, f"counts-{part}", narrow(counts))
         yield pa.RecordBatch.from_pydict({"part": [part], "n": [len(keys)], "total": [int(counts.sum())]})
 
     found = sorted(texts.mapInArrow(words, packed).repartitionById(n_parts, F.col("part"))
@@ -243,7 +258,7 @@ def learn(docs: DataFrame) -> dict:
         past, counts, words = gathered(batches, np.uint64, np.uint32, np.uint32)
         keys, past, words, counts = triple_totals(past, words, counts)
         save_hashes(folder, f"triples-{part}", keys)
-        save(folder, f"triple-counts-{part}", counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
+        save_values(folder, f"triple-counts-{part}", counts)
         save(folder, f"triple-sizes-{part}", np.bincount(np.minimum(counts, 5), minlength=6)[1:5])
         mixed = mix(mix(past))  # mixed once, the pasts of one part lie close together
         order = np.argsort(mixed)
@@ -252,14 +267,15 @@ def learn(docs: DataFrame) -> dict:
         kinds = np.zeros((4, len(at)), np.int64)
         if len(at):
             kinds[:] = [np.add.reduceat(x, at, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)]
-        # Few different columns of counts occur, so each past stores the number of its own; number 0 is for unknown pasts.
+        # Few different columns of counts occur, so each past stores the number of its own, the most frequent first; 0 is for unknown pasts.
         name = np.zeros(len(at), np.uint64)
         for x in kinds:
             name = mix(name + x.astype(np.uint64))
-        _, first, row = np.unique(name, return_index=True, return_inverse=True)
+        _, first, row, often = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
+        by_use = np.argsort(-often)
         save_hashes(folder, f"pasts-{part}", mixed[at])
-        save(folder, f"past-rows-{part}", (row + 1).astype(np.min_scalar_type(len(first) + 1)))
-        save(folder, f"past-kinds-{part}", np.c_[np.zeros(4, np.int64), kinds[:, first]])
+        save_values(folder, f"past-rows-{part}", np.argsort(by_use)[row] + 1)
+        save(folder, f"past-kinds-{part}", np.c_[np.zeros(4, np.int64), kinds[:, first[by_use]]])
         ends, followed = np.unique(past << np.uint64(32) | words.astype(np.uint64), return_counts=True)
         yield dealt((ends >> np.uint64(32)).astype(np.int64) // width, n_parts, ends, followed.astype(np.uint32))
 
@@ -269,10 +285,10 @@ def learn(docs: DataFrame) -> dict:
         mixed = mix(keys)
         order = np.argsort(mixed)
         save_hashes(folder, f"pairs-{part}", mixed[order])
-        save(folder, f"pair-counts-{part}", counts[order].astype(np.min_scalar_type(int(counts.max(initial=0)))))
+        save_values(folder, f"pair-counts-{part}", counts[order])
         before = (keys >> np.uint64(32)).astype(np.int64) - part * width
         kinds = [np.bincount(before, counts, width)] + [np.bincount(before[own], minlength=width) for own in (counts == 1, counts == 2, counts > 2)]
-        save(folder, f"contexts-{part}", np.stack(kinds).astype(np.int64))
+        save(folder, f"contexts-{part}", narrow(np.stack(kinds)))
         save(folder, f"sizes-{part}", np.bincount(np.minimum(counts, 5), minlength=6)[1:5])
         after, contexts = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
         yield dealt(after.astype(np.int64) // width, n_parts, after, contexts.astype(np.uint32))
@@ -280,7 +296,7 @@ def learn(docs: DataFrame) -> dict:
     def store_continuations(batches):
         part = TaskContext.get().partitionId()
         keys, counts = totals(*gathered(batches, np.uint64, np.uint32))
-        save(folder, f"continuations-{part}", np.bincount(keys.astype(np.int64) - part * width, counts, width).astype(np.int64))
+        save(folder, f"continuations-{part}", narrow(np.bincount(keys.astype(np.int64) - part * width, counts, width)))
         yield pa.RecordBatch.from_pydict({"part": [part], "total": [int(counts.sum())], "sizes": [np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()]})
 
     ends = (texts.mapInArrow(triples, f"{packed}, words binary").repartitionById(n_parts, F.col("part"))

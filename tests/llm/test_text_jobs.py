@@ -263,8 +263,10 @@ def test_very_long_runs_of_one_kind(spark):
 
 
 def test_word_model_against_a_plain_one(spark, docs, rows, nothing):
-    held = [*rows, (900, "the wheat unseen words field"), (901, None)]
-    expected = plain.word_scores([t for _, t in rows], held)
+    held = [*rows, (900, "the wheat unseen words field"), (901, None), (902, "over and over and over")]
+    often = [(k, "over and " * k) for k in (300, 301)]  # counts beyond one byte
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(often, "doc_id long, text string"))
+    expected = plain.word_scores([t for _, t in [*rows, *often]], held)
     scored = spark.createDataFrame(held, "doc_id long, text string")
     for d, r in by_id(kneser_ney.score(scored, kneser_ney.learn(docs))).items():
         assert tuple(r)[1:] == pytest.approx(expected[d]), d
