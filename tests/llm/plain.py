@@ -111,6 +111,20 @@ def word_scores(training, rows):
     return out
 
 
+def language_scores(labelled, text, buckets, smoothing=0.1):
+    """``{lang: probability}`` of a naive Bayes model over single letters and runs of three characters."""
+    def runs(text):
+        low = "".join(c.lower() if c.isalpha() else " " for c in text)
+        return [low[k:k + n] for n in (1, 3) for k in range(len(low) - n + 1) if low[k:k + n].strip()]
+
+    counts = defaultdict(Counter)
+    for lang, own in labelled:
+        counts[lang].update(runs(own))
+    logs = {lang: sum(math.log((own[r] + smoothing) / (sum(own.values()) + smoothing * buckets)) for r in runs(text))
+            for lang, own in counts.items()}
+    return {lang: 1 / sum(math.exp(other - x) for other in logs.values()) for lang, x in logs.items()}
+
+
 def spellings(texts, ratio=10):
     """``{word: (form, root, n, n_near, form_n)}`` by trying every edit of one letter."""
     letters = "[A-Za-zÀ-ÿ]"

@@ -153,6 +153,17 @@ def test_languages_on_held_out_texts(spark, docs, nothing):
     assert language_id.identify_languages(nothing, *model).count() == 0
 
 
+def test_languages_against_a_plain_model(spark):
+    labelled = [("en", "the field, the Wheat"), ("fr", "le champ d'été"), ("de", "das schöne Feld"), ("en", "a"), ("fr", "12")]
+    model = language_id.learn_languages(spark.createDataFrame(labelled, "lang string, text string"))
+    tests = list(enumerate(["the", "été 7", "Feld", "a", "le", "as th", "é,l", "wheat champ", "schön the field"]))
+    found = by_id(language_id.identify_languages(spark.createDataFrame(tests, "doc_id long, text string").repartition(2), *model))
+    for k, text in tests:
+        expected = plain.language_scores(labelled, text, language_id.BUCKETS - 1)
+        best = max(expected, key=expected.get)
+        assert (found[k]["lang_pred"], found[k]["score"]) == (best, pytest.approx(expected[best], rel=1e-4)), text
+
+
 def test_word_model(spark, docs, nothing):
     model = kneser_ney.learn(docs)
     found = by_id(kneser_ney.score(docs, model))
