@@ -19,10 +19,12 @@ the least crowded one they share always remains.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldscope.llm.components import connected_components
@@ -36,6 +38,8 @@ SINGLES = 16
 # pass over far more of its crowded ones.
 COARSE_PARTS_FROM = 0.85
 BAND_RATIO = 1.8
+# Words of 64 bits in the short sketch that travels with a class's signatures.
+MARK_WORDS = 8
 _FLUSH = 2_000_000
 
 
@@ -131,6 +135,14 @@ def parity_sketches(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [bits[a // 8:b // 8] if n else b"" for a, b, n in zip(cuts[:-1], cuts[1:], sizes)]
 
 
+def parity_marks(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A parity sketch of fixed length per set, as ``MARK_WORDS`` numbers."""
+    width, owner = 64 * MARK_WORDS, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    at = (values & np.uint64(width - 1)).astype(np.int64) + owner * width
+    bits = np.packbits((np.bincount(at, minlength=(len(bounds) - 1) * width) & 1).astype(bool))
+    return pa.ListArray.from_arrays(np.arange(0, len(bounds) * MARK_WORDS, MARK_WORDS, dtype=np.int32), pa.array(bits.view(np.int64)))
+
+
 def sketch_difference(x: bytes, y: bytes) -> int:
     """A lower bound of the number of shingles in which two sketched sets differ."""
     u, v = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -142,7 +154,7 @@ def sketch_difference(x: bytes, y: bytes) -> int:
 
 
 def text_classes(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles``, ``class``, ``sketch`` and ``spare`` (signatures) of each row.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``class``, ``sketch``, ``mark`` (a short sketch) and ``spare`` (signatures) of each row.
 
     Equal shingle sets have equal classes; the empty set has none.
     """
@@ -152,12 +164,13 @@ def text_classes(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> Da
             yield pa.RecordBatch.from_arrays([
                 rows.column(0), rows.column(2), pa.array(sizes, pa.int64()),
                 pa.array(set_classes(cuts, values).view(np.int64), pa.int64(), mask=sizes == 0),
-                pa.array(parity_sketches(values, cuts), pa.binary()), pa.array(signatures(values, cuts, threshold)[2]),
-            ], names=["doc_id", "text_hash", "n_shingles", "class", "sketch", "spare"])
+                pa.array(parity_sketches(values, cuts), pa.binary()), parity_marks(values, cuts),
+                pa.array(signatures(values, cuts, threshold)[2]),
+            ], names=["doc_id", "text_hash", "n_shingles", "class", "sketch", "mark", "spare"])
 
     text = F.col("text").cast("string")
     return docs.select(F.col("doc_id").cast("long"), text, F.xxhash64(text).alias("text_hash")).mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, class long, sketch binary, spare long")
+        run, "doc_id long, text_hash long, n_shingles long, class long, sketch binary, mark array<bigint>, spare long")
 
 
 def shared_signatures(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -238,7 +251,7 @@ def without_crowded(buckets: DataFrame, classes: DataFrame) -> DataFrame:
             .withColumn("passed", F.sum("shared").over(order)).where("passed > spare")
             .select("bucket", "class", "n_shingles", "passed"))
     several = kept.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    return kept.join(several, "bucket")
+    return kept.join(several, "bucket").join(classes.select("class", "mark"), "class")
 
 
 def class_sets(docs: DataFrame, classes: DataFrame, width: int = 5, filter_bits: int = 1 << 23) -> DataFrame:
@@ -283,11 +296,19 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return sized.where(100 * F.col("common") >= percent * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
 
 
+def other_class() -> list[Column]:
+    """A class's columns, named as the other one of a pair."""
+    return [F.col("class").alias("other"), F.col("n_shingles").alias("n_other"), F.col("mark").alias("mark_other")]
+
+
 def sized_pairs(met: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of classes that met (``class`` and ``other``, with ``n_shingles`` and ``n_other``) and whose
-    sizes allow a link, each once, with the ``size`` of both sets together."""
-    return (met.where(F.least("n_shingles", "n_other") >= F.lit(threshold - 1e-9) * F.greatest("n_shingles", "n_other"))
-            .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"), (F.col("n_shingles") + F.col("n_other")).alias("size")).distinct())
+    """Pairs ``a``, ``b`` of classes that met (a class and :func:`other_class`) and whose sizes and short sketches
+    allow a link, each once, with the ``size`` of both sets together."""
+    size = F.col("n_shingles") + F.col("n_other")
+    apart = reduce(add, [F.bit_count(F.get("mark", F.lit(i)).bitwiseXOR(F.get("mark_other", F.lit(i)))) for i in range(MARK_WORDS)])
+    return (met.where((F.least("n_shingles", "n_other") >= F.lit(threshold - 1e-9) * F.greatest("n_shingles", "n_other"))
+                      & (apart <= size * F.lit((1 - threshold) / (1 + threshold)) + 1e-6))
+            .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"), size.alias("size")).distinct())
 
 
 def possible_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
@@ -308,7 +329,7 @@ def mixed_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     """The buckets that hold several components, each row with its class's component (``root``)
     and the largest one of its bucket (``main``)."""
     placed = buckets.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
-        "bucket", "class", "n_shingles", "passed", F.coalesce("root", "class").alias("root"))
+        "bucket", "class", "n_shingles", "mark", "passed", F.coalesce("root", "class").alias("root"))
     main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
             .agg(F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("main")).where("roots > 1"))
     return stage_table(placed.join(main.select("bucket", "main"), "bucket"), "mixed")
@@ -319,7 +340,7 @@ def pairs_with_a_member(mixed: DataFrame, threshold: float) -> DataFrame:
 
     A class close to many members of a large group so meets some of them, at one pair a bucket.
     """
-    drawn = F.min_by(F.struct(F.col("class").alias("other"), F.col("n_shingles").alias("n_other")), F.xxhash64("bucket", "class"))
+    drawn = F.min_by(F.struct(*other_class()), F.xxhash64("bucket", "class"))
     members = mixed.where("root = main").groupBy("bucket").agg(drawn.alias("member")).select("bucket", "member.*")
     return sized_pairs(mixed.where("root <> main").join(members, "bucket"), threshold)
 
@@ -333,9 +354,8 @@ def pairs_between(mixed: DataFrame, threshold: float) -> DataFrame:
     this signature as the least crowded they share.
     """
     needed = F.lit(threshold / (1 + threshold) if threshold < COARSE_PARTS_FROM else 0.0)
-    outside = mixed.where("root != main").select("bucket", F.col("class").alias("other"), F.col("root").alias("other_root"),
-                                                 F.col("n_shingles").alias("n_other"), F.col("passed").alias("p"))
-    met = outside.join(mixed.select("bucket", "class", "root", "n_shingles", "passed", "main"), "bucket")
+    outside = mixed.where("root != main").select("bucket", *other_class(), F.col("root").alias("other_root"), F.col("passed").alias("p"))
+    met = outside.join(mixed.select("bucket", "class", "root", "n_shingles", "mark", "passed", "main"), "bucket")
     return sized_pairs(met.where((F.col("other_root") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("other") < F.col("class")))
                                  & (F.least("p", "passed") >= needed * (F.col("n_other") + F.col("n_shingles")) - 1e-6)), threshold)
 
@@ -358,7 +378,7 @@ def link_classes(docs: DataFrame, classes: DataFrame, threshold: float = 0.75, w
     def linked(pairs: DataFrame) -> DataFrame:
         return stage_table(similar_pairs(possible_pairs(pairs, sketches, threshold), shared, threshold), "links")
 
-    lead = buckets.groupBy("bucket").agg(F.min(F.struct(F.col("class").alias("other"), F.col("n_shingles").alias("n_other"))).alias("lead"))
+    lead = buckets.groupBy("bucket").agg(F.min(F.struct(*other_class())).alias("lead"))
     links = linked(sized_pairs(buckets.join(lead.select("bucket", "lead.*"), "bucket").where("class > other"), threshold))
     links = links.union(linked(pairs_with_a_member(mixed_buckets(buckets, connected_components(links)), threshold)))
     roots = connected_components(links)
