@@ -4,6 +4,7 @@ import os
 import random
 import sys
 
+import numpy as np
 import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
@@ -99,6 +100,18 @@ def test_near_duplicates_at_the_threshold(spark, percent):
     assert {d: (r["n_shingles"], r["component_id"]) for d, r in found.items()} == plain.near_duplicates(rows, percent)
 
 
+def test_short_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 900, n, np.uint64)) for n in (0, 1, 1, 40, 300, 2000)]
+    sets += [sets[4][3:], np.r_[sets[3], np.uint64(5000)]]
+    marks = jaccard_join.parity_marks(np.concatenate(sets), np.cumsum([0, *map(len, sets)])).to_pylist()
+    for x, u in zip(sets, marks):
+        for y, v in zip(sets, marks):
+            apart = sum((a ^ b).bit_count() if a ^ b >= 0 else 64 - (~(a ^ b)).bit_count() for a, b in zip(u, v))
+            assert apart <= len(np.setxor1d(x, y))
+    assert marks[4] != marks[6]
+
+
 def test_token_counts_and_packing_match_the_tokenizer(docs, rows, nothing):
     from tokenizers import Tokenizer
 
