@@ -42,3 +42,13 @@ def test_uploads_are_not_collected_to_be_joined(spark, tmp_out, staged):
                                                     lambda path: np.zeros((60, 80, 1), np.uint8))
     assert status.count() == 4 and len(staged) == 2
     assert "BroadcastExchange" not in "".join(staged)
+
+
+def test_crops_are_not_shuffled(spark, tmp_out, staged):
+    windows = spark.createDataFrame([("m", "FP", "a", 0, 5, 6, 25, 16, "a", "hallucination", 0.871), ("m", "FN", "a", 0, 0, 0, 9, 8, "a", None, None)],
+                                    "model string, kind string, image_key string, idx int, wx1 int, wy1 int, wx2 int, wy2 int, picture string, error_type string, conf double")
+    picture = PICTURE
+    gallery.write_gallery(windows, tmp_out, lambda path: picture)
+    assert "Join" not in staged[0]
+    found = {r.file_name: (r.width, r.height, r.luminance) for r in gallery.read_gallery(spark, tmp_out).collect()}
+    assert found == {"FP_hallucination_0p87_a_0.png": (20, 10, PICTURE[6:16, 5:25].mean()), "FN_a_0.png": (9, 8, PICTURE[:8, :9].mean())}
