@@ -52,3 +52,11 @@ def test_crops_are_not_shuffled(spark, tmp_out, staged):
     assert "Join" not in staged[0]
     found = {r.file_name: (r.width, r.height, r.luminance) for r in gallery.read_gallery(spark, tmp_out).collect()}
     assert found == {"FP_hallucination_0p87_a_0.png": (20, 10, PICTURE[6:16, 5:25].mean()), "FN_a_0.png": (9, 8, PICTURE[:8, :9].mean())}
+
+
+def test_pictures_are_decoded_once_for_results_and_failures(spark, tmp_out):
+    # The second file is broken on purpose.
+    write_files(spark.createDataFrame([("a.png", png_bytes(PICTURE)), ("b.png", b"no picture"), ("c.png", b"")], "path string, content binary"), tmp_out)
+    found = imaging.batch_detect(imaging.read_pixels(spark, tmp_out), lambda: lambda picture: np.array([[0, 0, picture.shape[1], picture.shape[0], 0.9]]))
+    assert sorted((r.path[-5:], r.status, r.x2) for r in found.collect()) == [("a.png", "ok", 80.0), ("b.png", "undecodable", None), ("c.png", "undecodable", None)]
+    assert _plan(found).count("FileScan image") == 1
