@@ -60,3 +60,15 @@ def test_pictures_are_decoded_once_for_results_and_failures(spark, tmp_out):
     found = imaging.batch_detect(imaging.read_pixels(spark, tmp_out), lambda: lambda picture: np.array([[0, 0, picture.shape[1], picture.shape[0], 0.9]]))
     assert sorted((r.path[-5:], r.status, r.x2) for r in found.collect()) == [("a.png", "ok", 80.0), ("b.png", "undecodable", None), ("c.png", "undecodable", None)]
     assert _plan(found).count("FileScan image") == 1
+
+
+def test_matching_shuffles_by_image_only(spark, data_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(evaluation.evaluate_images(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    keys = [re.sub("#[0-9]+", "", k) for k in re.findall(r"hashpartitioning\(([^)]*)\)", plan)]
+    assert any(k.startswith("image_key, ") for k in keys)
+    assert not [k for k in keys if "image_key" in k and ("det_idx" in k or "box_idx" in k or "cx" in k)]
