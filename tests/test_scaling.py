@@ -72,3 +72,11 @@ def test_matching_shuffles_by_image_only(spark, data_dir):
     keys = [re.sub("#[0-9]+", "", k) for k in re.findall(r"hashpartitioning\(([^)]*)\)", plan)]
     assert any(k.startswith("image_key, ") for k in keys)
     assert not [k for k in keys if "image_key" in k and ("det_idx" in k or "box_idx" in k or "cx" in k)]
+
+
+def test_small_windows_are_added_up_alone():
+    means = WindowMeans(PICTURE)
+    few = [np.array(v) for v in ([0, 70], [0, 50], [10, 99], [10, 99])]
+    assert means(*few).tolist() == [PICTURE[:10, :10].mean(), PICTURE[50:, 70:].mean()] and means.sums is None
+    many = [np.repeat(v, 20) for v in (0, 0, 80, 60)]
+    assert means(*many).tolist() == [PICTURE.mean()] * 20 and means.sums is not None
