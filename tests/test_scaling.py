@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from fieldscope.functions.pictures import WindowMeans, png_bytes
-from fieldscope.operators import imaging
+from fieldscope.operators import imaging, matching
 from fieldscope.plans import evaluation, field_analytics
 from fieldscope.session import stage_table
 from fieldscope.sinks import gallery
@@ -80,3 +80,15 @@ def test_small_windows_are_added_up_alone():
     assert means(*few).tolist() == [PICTURE[:10, :10].mean(), PICTURE[50:, 70:].mean()] and means.sums is None
     many = [np.repeat(v, 20) for v in (0, 0, 80, 60)]
     assert means(*many).tolist() == [PICTURE.mean()] * 20 and means.sums is not None
+
+
+def test_stored_matches_spare_the_raw_detections(spark, data_dir, monkeypatch):
+    plans = {}
+
+    def stage(df, name):
+        plans[name] = _plan(df)
+        return stage_table(df, name)
+
+    monkeypatch.setattr(matching, "stage_table", stage)
+    evaluation.EvaluationSet(spark, os.path.join(data_dir, "sf0.001"), materialize=True).image_eval()
+    assert "detections.parquet" in plans["detection-matches"] and "detections.parquet" not in plans["truth-matches"]
