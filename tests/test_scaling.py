@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from fieldscope.functions.pictures import WindowMeans, png_bytes
-from fieldscope.operators import imaging, matching
+from fieldscope.operators import imaging, matching, stats
 from fieldscope.plans import evaluation, field_analytics
 from fieldscope.session import stage_table
 from fieldscope.sinks import gallery
@@ -82,6 +82,12 @@ def test_small_windows_are_added_up_alone():
     assert means(*many).tolist() == [PICTURE.mean()] * 20 and means.sums is not None
 
 
+def test_density_is_summed_in_all_tasks(spark):
+    pairs = spark.range(50).selectExpr("'m' model", "cast(id % 7 as double) x", "cast(id % 11 as double) y")
+    grid = stats.density_2d(pairs, ["model"], "x", "y", grid=3)
+    assert re.search(r"MapInPandas.*\n\W*Exchange RoundRobinPartitioning", _plan(grid))
+
+
 def test_stored_matches_spare_the_raw_detections(spark, data_dir, monkeypatch):
     plans = {}
 
