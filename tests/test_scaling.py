@@ -98,3 +98,9 @@ def test_stored_matches_spare_the_raw_detections(spark, data_dir, monkeypatch):
     monkeypatch.setattr(matching, "stage_table", stage)
     evaluation.EvaluationSet(spark, os.path.join(data_dir, "sf0.001"), materialize=True).image_eval()
     assert "detections.parquet" in plans["detection-matches"] and "detections.parquet" not in plans["truth-matches"]
+
+
+def test_levels_are_looked_up_once_scaled():
+    for gain in (0.4, 1.0, 1.37, 1.6):
+        assert (imaging.brightened(PICTURE, gain) == np.clip(np.rint(PICTURE * gain), 0, 255)).all()
+    assert imaging.brightened(PICTURE, 1.37).dtype == np.uint8
