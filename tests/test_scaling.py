@@ -82,6 +82,18 @@ def test_small_windows_are_added_up_alone():
     assert means(*many).tolist() == [PICTURE.mean()] * 20 and means.sums is not None
 
 
+def _tasks_of_python(df):
+    """Number of tasks that the last Python step of ``df`` runs in."""
+    return df.rdd.getNumPartitions()
+
+
+def test_detector_runs_in_all_tasks(spark):
+    # The rows already lie by path here, and are few.
+    files = spark.range(40).selectExpr("concat(id, '.png') path").distinct().selectExpr("path", "path location")
+    found = imaging.detect_files(files, lambda: lambda picture: np.zeros((0, 5)), lambda path: PICTURE)
+    assert _tasks_of_python(found) == imaging.task_count(files) > 1
+
+
 def test_density_is_summed_in_all_tasks(spark):
     pairs = spark.range(50).selectExpr("'m' model", "cast(id % 7 as double) x", "cast(id % 11 as double) y")
     grid = stats.density_2d(pairs, ["model"], "x", "y", grid=3)
