@@ -8,7 +8,7 @@ import pytest
 
 from fieldscope.functions.pictures import WindowMeans, png_bytes
 from fieldscope.operators import imaging, matching, stats
-from fieldscope.plans import evaluation, field_analytics
+from fieldscope.plans import evaluation, field_analytics, incremental
 from fieldscope.session import stage_table
 from fieldscope.sinks import gallery
 from fieldscope.sinks.files import write_files
@@ -112,6 +112,20 @@ def test_stored_matches_spare_the_raw_detections(spark, data_dir, monkeypatch):
     assert "detections.parquet" in plans["detection-matches"] and "detections.parquet" not in plans["truth-matches"]
 
 
+def test_heads_are_counted_on_touched_images_only(spark, tmp_out):
+    flights = spark.sql("select concat(id, '.png') image_path, 1L flight_id, 'f' field_id, timestamp'2026-07-01' captured_at, "
+                        "timestamp'2026-07-01' uploaded_at, 80 width, 60 height, 9L size_bytes from range(3)")
+    boxes = spark.sql("select 'tuned_s1024_e35' model, 'f' field_id, concat(id, '.png') image_path, cast(k as int) det_idx, 20D * k x1, 0D y1, 20D * k + 9 x2, 9D y2, "
+                      "0.9D conf, 0L label, timestamp'2026-07-01' inferred_at from (select id, explode(sequence(0, id)) k from range(3))")
+    incremental.land_field_batch(spark, tmp_out, "a", flights, boxes.where("det_idx = 0"))
+    uploads, heads = incremental.land_field_batch(spark, tmp_out, "b", flights.limit(0), boxes.where("det_idx > 0"))
+    assert uploads.count() == 3 and dict(heads.collect()) == {"0.png": 1, "1.png": 2, "2.png": 3}
+    counted = spark.read.parquet(f"{tmp_out}/landing/heads").where("_batch = 'b'")
+    assert sorted(r.image_path for r in counted.collect()) == ["1.png", "2.png"]
+    again = incremental.land_field_batch(spark, tmp_out, "a", flights, boxes.where("det_idx = 0"))[1]
+    assert dict(again.collect()) == {"0.png": 1, "1.png": 2, "2.png": 3}
+
+
 def test_levels_are_looked_up_once_scaled():
     for gain in (0.4, 1.0, 1.37, 1.6):
         assert (imaging.brightened(PICTURE, gain) == np.clip(np.rint(PICTURE * gain), 0, 255)).all()
