@@ -169,6 +169,15 @@ def test_average_precision_matches_direct_computation(spark):
         assert got[m].map50_95 == pytest.approx(m5095, abs=1e-12)
 
 
+def test_average_precision_on_a_grid_is_the_same(spark):
+    truth, dets = _random_scene(4, n_images=6)
+    # Two files of one image, whose detections have the same numbers.
+    dets += [(m, k, d, x1 + 1, y1, x2 + 1, y2, 0.5) for m, k, d, x1, y1, x2, y2, _ in dets if k == "k1"]
+    t, d = spark.createDataFrame(truth, TRUTH), spark.createDataFrame(dets, DETS)
+    plain, grid = (sorted(tuple(r) for r in average_precision(t, d, ["m1", "m2"], cell=cell).collect()) for cell in (None, 64.0))
+    assert plain == grid and plain[0][1] > 0
+
+
 def test_severity_buckets(spark):
     df = spark.createDataFrame([(v,) for v in (0, 2, 3, 10, 11)], "fp int")
     assert [r[0] for r in df.select(severity_bucket(F.col("fp"))).collect()] == [

@@ -112,6 +112,25 @@ def test_stored_matches_spare_the_raw_detections(spark, data_dir, monkeypatch):
     assert "detections.parquet" in plans["detection-matches"] and "detections.parquet" not in plans["truth-matches"]
 
 
+def test_average_precision_matches_where_the_boxes_are(spark, data_dir, monkeypatch):
+    plans = {}
+
+    def stage(df, name):
+        plans[name] = _plan(df)
+        return stage_table(df, name)
+
+    monkeypatch.setattr(matching, "stage_table", stage)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        evaluation.average_precision(spark, os.path.join(data_dir, "sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    keys = [re.sub("#[0-9]+", "", k) for k in re.findall(r"hashpartitioning\(([^)]*)\)", plans["outcomes"])]
+    assert any(k.startswith("image_key, ") for k in keys)
+    assert not [k for k in keys if "det_idx" in k or "model" in k]
+
+
 def test_heads_are_counted_on_touched_images_only(spark, tmp_out):
     flights = spark.sql("select concat(id, '.png') image_path, 1L flight_id, 'f' field_id, timestamp'2026-07-01' captured_at, "
                         "timestamp'2026-07-01' uploaded_at, 80 width, 60 height, 9L size_bytes from range(3)")
