@@ -112,6 +112,21 @@ def test_stored_matches_spare_the_raw_detections(spark, data_dir, monkeypatch):
     assert "detections.parquet" in plans["detection-matches"] and "detections.parquet" not in plans["truth-matches"]
 
 
+def test_truth_is_stored_once_for_all_models(spark, monkeypatch):
+    stored = {}
+
+    def stage(df, name):
+        stored[name] = stage_table(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(matching, "stage_table", stage)
+    truth = spark.createDataFrame([("a", 0, 0.0, 0.0, 10.0, 10.0), ("a", 1, 50.0, 0.0, 60.0, 10.0)], "image_key string, box_idx int, x1 double, y1 double, x2 double, y2 double")
+    found = truth.where("box_idx = 0").selectExpr("'m' model", "image_key", "0 det_idx", "x1", "y1", "x2", "y2", "0.9D conf")
+    scored = matching.Evaluation(truth, found, truth.select("image_key"), ["m", "silent"], materialize=True)
+    assert sorted((r.model, r.box_idx, r.best_iou) for r in scored.truth_by_model().collect()) == [("m", 0, 1.0), ("m", 1, 0.0), ("silent", 0, 0.0), ("silent", 1, 0.0)]
+    assert stored["truth-matches"].count() == 2
+
+
 def test_average_precision_matches_where_the_boxes_are(spark, data_dir, monkeypatch):
     plans = {}
 
