@@ -111,6 +111,7 @@ def test_stored_matches_spare_the_raw_detections(spark, data_dir, monkeypatch):
     evaluation.EvaluationSet(spark, os.path.join(data_dir, "sf0.001"), materialize=True).image_eval()
     assert "detections.parquet" in plans["detection-matches"] and "detections.parquet" not in plans["truth-matches"]
     assert "label_files.parquet" in plans["truth"] and "label_files.parquet" not in plans["detection-matches"] + plans["truth-matches"]
+    assert re.search(r"best_iou#\d+ > 0.0", plans["truth-matches"])
 
 
 def test_truth_is_stored_once_for_all_models(spark, monkeypatch):
