@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldscope.functions.boxes import iou
+from fieldscope.functions.boxes import iou, overlaps
 
 
 def nms(detections: DataFrame, iou_threshold: float = 0.5, conf_min: float | None = 0.45,
@@ -45,11 +45,18 @@ def nms(detections: DataFrame, iou_threshold: float = 0.5, conf_min: float | Non
     def corners(s):
         return s["x1"], s["y1"], s["x2"], s["y2"]
 
+    def near(k, b):
+        close = iou(corners(k), corners(b)) > F.lit(iou_threshold)
+        if iou_threshold < 0:
+            return close
+        # Most boxes of an image lie apart, which a few comparisons tell; only the others need their IoU.
+        return overlaps(corners(k), corners(b)) & close
+
     empty = F.filter(F.col("boxes"), lambda b: F.lit(False))
     kept = F.aggregate(
         F.col("boxes"), empty,
         lambda acc, b: F.when(
-            F.exists(acc, lambda k: iou(corners(k), corners(b)) > F.lit(iou_threshold)), acc
+            F.exists(acc, lambda k: near(k, b)), acc
         ).otherwise(F.concat(acc, F.array(b))),
     )
     out = grouped.select(*group_cols, F.inline(kept))

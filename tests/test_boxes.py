@@ -84,3 +84,14 @@ def test_boxes_without_area_overlap_nothing(spark):
                                [f"{b}{c}" for b in "ab" for c in ("x1", "y1", "x2", "y2")])
     boxes = [tuple(F.col(f"{b}{c}") for c in ("x1", "y1", "x2", "y2")) for b in "ab"]
     assert [r[0] for r in df.select(overlaps(*boxes)).collect()] == [False, True]
+
+
+def test_boxes_without_area_overlap_nothing(spark):
+    """Also where they lie inside another box, on either side."""
+    from fieldscope.functions.boxes import overlaps
+
+    flat, wide = (5.0, 2.0, 5.0, 8.0), (0.0, 0.0, 10.0, 10.0)
+    pairs = [(flat, wide), (wide, flat), (flat, flat), (wide, wide), (wide, (10.0, 0.0, 20.0, 10.0)), (wide, (9.0, 9.0, 20.0, 20.0))]
+    df = spark.createDataFrame([a + b for a, b in pairs], [f"{b}{c}" for b in "ab" for c in ("x1", "y1", "x2", "y2")])
+    boxes = [tuple(F.col(f"{b}{c}") for c in ("x1", "y1", "x2", "y2")) for b in "ab"]
+    assert [r[0] for r in df.select(overlaps(*boxes)).collect()] == [False, False, False, True, False, True]

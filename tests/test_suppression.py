@@ -4,6 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from fieldscope.operators.agronomy import heads_per_image
+from fieldscope.operators.ingest import ingest_detections
 from fieldscope.operators.suppression import nms
 
 SCHEMA = "model string, image_path string, det_idx int, field_id string, x1 double, y1 double, x2 double, y2 double, conf double"
@@ -71,3 +73,12 @@ def test_idempotent(spark):
     top = max(rows, key=lambda r: (r[8], -r[2]))
     assert top[2] in _kept(once)[("m", "a.png")]
     assert once.where(F.col("det_idx") < 0).count() == 0
+
+
+def test_head_counts_sort_no_repeated_rows(spark):
+    """Repeated rows are dropped by hash; text carried along would have them sorted."""
+    rows = spark.createDataFrame([("m", "a.png", 0, None, 0.0, 0.0, 10.0, 10.0, 0.9)] * 2, SCHEMA).selectExpr(
+        "*", "0L label", "timestamp'2026-07-01' inferred_at")
+    heads = heads_per_image(ingest_detections(rows), "m")
+    assert "SortAggregate" not in heads._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in heads.collect()] == [("a.png", 1)]
