@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from fieldscope.functions.pictures import WindowMeans, png_bytes
-from fieldscope.operators import imaging, matching, stats
+from fieldscope.operators import imaging, ingest, matching, stats
 from fieldscope.plans import evaluation, field_analytics, incremental
-from fieldscope.session import stage_table
+from fieldscope.session import stage_table, task_count
 from fieldscope.sinks import gallery
 from fieldscope.sinks.files import write_files
 
@@ -166,3 +166,21 @@ def test_levels_are_looked_up_once_scaled():
     for gain in (0.4, 1.0, 1.37, 1.6):
         assert (imaging.brightened(PICTURE, gain) == np.clip(np.rint(PICTURE * gain), 0, 255)).all()
     assert imaging.brightened(PICTURE, 1.37).dtype == np.uint8
+
+
+def test_matching_keeps_its_tasks_however_small_the_boxes(spark):
+    """By the size of the boxes, all images would be matched in one task."""
+    rows = spark.range(100).selectExpr("'m' model", "concat('a/', id, '.png') image_path", "0 det_idx", "'f' field_id", "0D x1", "0D y1", "9D x2", "9D y2", "0.9D conf", "0L label",
+                                       "timestamp'2026-07-01' inferred_at")
+    found = ingest.ingest_detections(rows, by_image=True)
+    assert found.rdd.getNumPartitions() == task_count(rows) and found.count() == 100
+
+
+def test_truth_matching_keeps_its_tasks(spark):
+    boxes = spark.range(100).selectExpr("concat('a', id) image_key", "0 box_idx", "0D x1", "0D y1", "9D x2", "9D y2")
+    found = boxes.selectExpr("'m' model", "image_key", "0 det_idx", "x1", "y1", "x2", "y2", "0.9D conf")
+    stored = []
+    run = matching.Evaluation(boxes, found, boxes, ["m"], materialize=True)
+    run._keep = lambda df, name: stored.append((name, df.rdd.getNumPartitions())) or stage_table(df, name)
+    assert run.truth_by_model().where("best_iou = 1").count() == 100
+    assert dict(stored)["truth-matches"] == task_count(boxes)
